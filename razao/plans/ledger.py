@@ -1,17 +1,18 @@
-"""The receipt-to-ledger job: route, gate, build events, fold, write.
+"""The receipt-to-ledger job: route, parse, gate, build events, fold, write.
 
 Plan of one batch run, and why it holds at scale:
 
 1. **Route and parse** (narrow). The route table is master data, broadcast
    after a size check; each envelope is decoded and parsed once in the same
-   stage. No shuffle touches the payloads here.
-2. **Gate**. Document faults are per-row expressions. The catalog check
-   explodes item codes (four narrow columns) against the broadcast set of
-   ambiguous codes; only the envelopes it hits are joined back.
-3. **Stage**. The gated documents are written once as a Parquet table in the
-   run's folder. That cuts the lineage (a lost executor re-reads the table,
-   never re-parses the feed), and the six outputs below read it instead of
-   parsing six times.
+   stage, with its document-level faults. No shuffle touches the payloads.
+2. **Stage**. The routed, parsed documents are written once as a Parquet
+   table in the run's folder. That cuts the lineage (a lost executor re-reads
+   the table, never re-parses the feed), and the catalog check and the six
+   outputs below read it instead of parsing again.
+3. **Gate**. The catalog check explodes item codes (four narrow columns) of
+   the staged documents against the broadcast set of ambiguous codes; only
+   the envelopes it hits are joined back, a small set that adaptive execution
+   broadcasts once its size is measured.
 4. **Events and fold**. Header, line, payment and archive events are
    projections of the staged table; each ledger table is one ``groupBy`` on
    the sale key with map-side-combining ``min_by``/``max_by``.
@@ -23,6 +24,7 @@ Plan of one batch run, and why it holds at scale:
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,18 +57,23 @@ def routes_of(inputs: Inputs) -> DataFrame:
                           inputs.company_directory)
 
 
-def gate(inputs: Inputs) -> DataFrame:
-    """Routed, parsed and gated documents (``reason`` null means accepted)."""
-    routed = gt.routed_documents(inputs.envelopes, routes_of(inputs))
-    return gt.apply_gate(routed, inputs.produto, inputs.produtoimp).select(*STAGED_COLUMNS)
-
-
 def checkpointed(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the session's checkpoint folder and cut its lineage."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
+def gate(inputs: Inputs, stage: Callable[[DataFrame], DataFrame] = checkpointed) -> DataFrame:
+    """Routed, parsed and gated documents (``reason`` null means accepted).
+
+    ``stage`` materialises the parsed documents once (a checkpoint, or a
+    written table in a batch run); the catalog check and every consumer then
+    read that instead of parsing the feed again.
+    """
+    routed = stage(gt.routed_documents(inputs.envelopes, routes_of(inputs)))
+    return gt.apply_gate(routed, inputs.produto, inputs.produtoimp).select(*STAGED_COLUMNS)
+
+
 def ledger_events(gated: DataFrame, produto: DataFrame, produtoimp: DataFrame) -> LedgerEvents:
     headers = ev.header_events(gated)
     lines = ev.sale_lines(ev.explode_items(gated), produto, produtoimp)
@@ -86,12 +93,8 @@ def fold_ledger(events: LedgerEvents, state: Ledger | None = None) -> Ledger:
 
 
 def ledger_of(inputs: Inputs) -> Ledger:
-    """The final ledger of all envelopes from empty state, without writing it.
-
-    The gated documents are checkpointed once so the four folds share one
-    parse of the feed.
-    """
-    gated = checkpointed(gate(inputs))
+    """The final ledger of all envelopes from empty state, without writing it."""
+    gated = gate(inputs)
     return fold_ledger(ledger_events(gated, inputs.produto, inputs.produtoimp))
 
 
@@ -105,17 +108,18 @@ class RunResult:
     acks: DataFrame
 
 
-def write_run(spark: SparkSession, gated: DataFrame, inputs: Inputs, out_dir: str,
+def write_run(spark: SparkSession, routed: DataFrame, inputs: Inputs, out_dir: str,
               state_dir: str | None = None) -> RunResult:
-    """Stage gated documents, fold and write the ledger, then rejects, then acknowledgements."""
-    staged = write_table(gated, os.path.join(out_dir, "gated_documents"), partition_by="tenant")
+    """Stage parsed documents, fold and write the ledger, then rejects, then acknowledgements."""
+    staged = write_table(routed, os.path.join(out_dir, "documents"), partition_by="tenant")
+    gated = gt.apply_gate(staged, inputs.produto, inputs.produtoimp).select(*STAGED_COLUMNS)
     state = read_ledger(spark, state_dir) if state_dir else None
-    ledger = fold_ledger(ledger_events(staged, inputs.produto, inputs.produtoimp), state)
+    ledger = fold_ledger(ledger_events(gated, inputs.produto, inputs.produtoimp), state)
     ledger_path = os.path.join(out_dir, "ledger")
     write_ledger(ledger, ledger_path)
-    rejects = write_table(gt.rejected_documents(staged),
+    rejects = write_table(gt.rejected_documents(gated),
                           os.path.join(out_dir, "rejected_documents"), partition_by="tenant")
-    acks = write_table(gt.ack_outbox(staged, inputs.ack_log), os.path.join(out_dir, "ack_outbox"))
+    acks = write_table(gt.ack_outbox(gated, inputs.ack_log), os.path.join(out_dir, "ack_outbox"))
     return RunResult(out_dir, read_ledger(spark, ledger_path), rejects, acks)
 
 
@@ -129,7 +133,8 @@ def run_sync(spark: SparkSession, inputs: Inputs, out_dir: str,
     once, the same input always gives the same output, and the order of the
     input files does not matter: every fold orders by ``seq``.
     """
-    return write_run(spark, gate(inputs), inputs, out_dir, state_dir)
+    routed = gt.routed_documents(inputs.envelopes, routes_of(inputs))
+    return write_run(spark, routed, inputs, out_dir, state_dir)
 
 
 def sync_company(spark: SparkSession, inputs: Inputs, tenant: str, serial: str,
@@ -148,5 +153,4 @@ def sync_company(spark: SparkSession, inputs: Inputs, tenant: str, serial: str,
                 .select("tenant", "idempresa").distinct())
     routes = routes_of(inputs).join(terminal, ["tenant", "idempresa"], "left_semi")
     routed = gt.routed_documents(inputs.envelopes, routes)
-    gated = gt.apply_gate(routed, inputs.produto, inputs.produtoimp).select(*STAGED_COLUMNS)
-    return write_run(spark, gated, inputs, out_dir)
+    return write_run(spark, routed, inputs, out_dir)
