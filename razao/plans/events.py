@@ -19,6 +19,14 @@ from razao.sources.tables import Inputs, load_inputs
 
 ROUTED = ["seq", "tenant", "idempresa"]
 
+# Reference SQL (DuckDB) for the enrichment catalog.
+TAX_PROFILE_CATALOG_SQL = """
+SELECT p.tenant, p.id, p.codproduto, i.cfopvenda, i.csticms, i.cstpiscofins,
+       i.aliquotaicms, i.aliquotapis, i.aliquotacofins, i.ncm, i.cest
+FROM produto p
+LEFT JOIN produtoimp i ON i.tenant = p.tenant AND i.idproduto = p.id
+"""
+
 
 def _gated(spark: SparkSession, data_dir: str) -> tuple[Inputs, DataFrame]:
     inputs = load_inputs(spark, data_dir)
