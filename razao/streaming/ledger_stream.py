@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from razao import schemas
-from razao.functions.frames import empty_frame
+from razao.functions.frames import conform, empty_frame
 from razao.functions.values import utc_hour_start
 from razao.operators import gate as gt
 from razao.operators import merge as mg
@@ -148,7 +148,7 @@ class LedgerStreamJob:
         delta = (after.unionByName(negated)
                  .groupBy("tenant", "idempresa", "day")
                  .agg(*[F.sum(c).alias(c) for c in cols]))
-        _write(delta, store.batch_path("totals_delta", batch_id))
+        _write(conform(delta, TOTALS), store.batch_path("totals_delta", batch_id))
 
 
 def start_ledger_stream(spark: SparkSession, landing_dir: str, masters_dir: str, out_dir: str,
