@@ -10,6 +10,8 @@ catalog left-joined to its tax profiles.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,13 +71,17 @@ def routed_documents(envelopes: DataFrame, routes: DataFrame) -> DataFrame:
     return read_documents(route_envelopes(envelopes, routes))
 
 
-def apply_gate(routed_docs: DataFrame, produto: DataFrame, produtoimp: DataFrame) -> DataFrame:
+def apply_gate(routed_docs: DataFrame, produto: DataFrame, produtoimp: DataFrame,
+               stage: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Add the final ``reason`` (null means accepted) to routed documents.
 
     Only the envelopes found ambiguous are joined back; that set is small, so
-    adaptive execution broadcasts it when its measured size allows.
+    adaptive execution broadcasts it once its size is measured. ``stage``
+    materialises the set once when several outputs read the gated documents.
     """
     hits = ambiguous_documents(routed_docs, produto, produtoimp).withColumn("ambiguous", F.lit(True))
+    if stage is not None:
+        hits = stage(hits)
     return (routed_docs.join(hits, ROUTED_KEY, "left")
             .withColumn("reason", F.coalesce(
                 F.col("doc_reason"),

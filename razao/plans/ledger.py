@@ -71,7 +71,7 @@ def gate(inputs: Inputs, stage: Callable[[DataFrame], DataFrame] = checkpointed)
     read that instead of parsing the feed again.
     """
     routed = stage(gt.routed_documents(inputs.envelopes, routes_of(inputs)))
-    return gt.apply_gate(routed, inputs.produto, inputs.produtoimp).select(*STAGED_COLUMNS)
+    return gt.apply_gate(routed, inputs.produto, inputs.produtoimp, stage).select(*STAGED_COLUMNS)
 
 
 def ledger_events(gated: DataFrame, produto: DataFrame, produtoimp: DataFrame) -> LedgerEvents:
@@ -112,7 +112,10 @@ def write_run(spark: SparkSession, routed: DataFrame, inputs: Inputs, out_dir: s
               state_dir: str | None = None) -> RunResult:
     """Stage parsed documents, fold and write the ledger, then rejects, then acknowledgements."""
     staged = write_table(routed, os.path.join(out_dir, "documents"), partition_by="tenant")
-    gated = gt.apply_gate(staged, inputs.produto, inputs.produtoimp).select(*STAGED_COLUMNS)
+    gated = gt.apply_gate(
+        staged, inputs.produto, inputs.produtoimp,
+        lambda hits: write_table(hits, os.path.join(out_dir, "ambiguous_documents"))
+    ).select(*STAGED_COLUMNS)
     state = read_ledger(spark, state_dir) if state_dir else None
     ledger = fold_ledger(ledger_events(gated, inputs.produto, inputs.produtoimp), state)
     ledger_path = os.path.join(out_dir, "ledger")

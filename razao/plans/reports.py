@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from razao.operators import analytics as an
 from razao.operators import reports as rp
 from razao.plans.ledger import checkpointed, ledger_of, run_sync
 from razao.session import work_dir
@@ -240,3 +241,14 @@ def product_pair_affinity(spark: SparkSession, data_dir: str, k: int = 20) -> Da
     if done is None:
         return rp.rank_pairs(rp.product_pair_counts(items, ranked.limit(0)), k)
     return done
+
+
+def sales_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Anomaly scores of each receipt series' daily activity against its own history."""
+    return an.sales_anomaly_scores(_ledger(spark, data_dir).headers)
+
+
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next two weeks of daily unit sales per company and product."""
+    led = _ledger(spark, data_dir)
+    return an.demand_forecast(led.lines, led.headers)

@@ -94,6 +94,12 @@ def _write(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def _staged(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` (overwriting a retried batch's copy) and read it back."""
+    _write(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class LedgerStreamJob:
     """The ``foreachBatch`` handler of the streaming ledger."""
 
@@ -110,9 +116,11 @@ class LedgerStreamJob:
         inputs = self.masters(spark, batch)
         store = self.store
         routed = gt.routed_documents(batch, routes_of(inputs))
-        _write(routed, store.batch_path("documents", batch_id))
-        staged = spark.read.schema(routed.schema).parquet(store.batch_path("documents", batch_id))
-        gated = gt.apply_gate(staged, inputs.produto, inputs.produtoimp).select(*STAGED_COLUMNS)
+        staged = _staged(routed, store.batch_path("documents", batch_id))
+        gated = gt.apply_gate(
+            staged, inputs.produto, inputs.produtoimp,
+            lambda hits: _staged(hits, store.batch_path("ambiguous", batch_id))
+        ).select(*STAGED_COLUMNS)
 
         events = ledger_events(gated, inputs.produto, inputs.produtoimp)
         frames = {"headers": events.headers, "lines": events.lines,
