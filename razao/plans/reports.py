@@ -252,3 +252,8 @@ def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next two weeks of daily unit sales per company and product."""
     led = _ledger(spark, data_dir)
     return an.demand_forecast(led.lines, led.headers)
+
+
+def series_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per till and local day: live and cancelled receipts, takings, void rate, in-day gaps."""
+    return an.series_daily_activity(_ledger(spark, data_dir).headers)
