@@ -172,6 +172,7 @@ class Model:
     """Loads a data folder and replays the envelopes."""
 
     def __init__(self, data_dir: str):
+        self.data_dir = data_dir
         t = {n: read(data_dir, n) for n in ["tenants", "empresa", "configcaixa",
                                             "company_directory", "produto", "produtoimp",
                                             "envelopes", "ack_log"]}
@@ -292,7 +293,11 @@ class Model:
                                    qtd=dot_dec(text(p, "qCom"), 15, 4),
                                    venda=dot_dec(text(p, "vUnCom"), 21, 10), subtotal=vprod,
                                    vlricms=tax(c.aliquotaicms), vlrpis=tax(c.aliquotapis),
-                                   vlrcofins=tax(c.aliquotacofins), cancelado=False)
+                                   vlrcofins=tax(c.aliquotacofins), cancelado=False,
+                                   compra=None if pd.isna(c.compra) else Decimal(c.compra),
+                                   idgrupo=None if pd.isna(c.codgrupo) else int(c.codgrupo),
+                                   cfop=None if pd.isna(c.cfopvenda) else c.cfopvenda,
+                                   ncm=None if pd.isna(c.ncm) else c.ncm)
             tenders = [t for pg in children(inf, "pag") for t in children(pg, "detPag")]
             for i, t in enumerate(tenders):
                 k2 = (key, i + 1)
