@@ -75,13 +75,15 @@ def apply_gate(routed_docs: DataFrame, produto: DataFrame, produtoimp: DataFrame
                stage: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Add the final ``reason`` (null means accepted) to routed documents.
 
-    Only the envelopes found ambiguous are joined back; that set is small, so
-    adaptive execution broadcasts it once its size is measured. ``stage``
-    materialises the set once when several outputs read the gated documents.
+    Only the envelopes found ambiguous are joined back. ``stage``
+    materialises that set once when several outputs read the gated documents;
+    a materialised set is then counted cheaply and broadcast when its size is
+    within bounds, so the documents (with their payloads) are never shuffled
+    for this join. Unstaged, adaptive execution decides at run time.
     """
     hits = ambiguous_documents(routed_docs, produto, produtoimp).withColumn("ambiguous", F.lit(True))
     if stage is not None:
-        hits = stage(hits)
+        hits = checked_broadcast(stage(hits))
     return (routed_docs.join(hits, ROUTED_KEY, "left")
             .withColumn("reason", F.coalesce(
                 F.col("doc_reason"),
