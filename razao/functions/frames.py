@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,9 +17,17 @@ BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def conform(df: DataFrame, ddl: str) -> DataFrame:
-    """Select the columns of ``ddl`` in order, cast to its types."""
-    schema = StructType.fromDDL(ddl)
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    """Select the columns of ``ddl`` in order, cast to its types where they differ."""
+    schema = _parsed(ddl)
+    have = {f.name: f.dataType for f in df.schema.fields}
+    cols = [F.col(f.name) if have.get(f.name) == f.dataType
+            else F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
+    return df.select(*cols)
+
+
+@lru_cache(maxsize=None)
+def _parsed(ddl: str) -> StructType:
+    return StructType.fromDDL(ddl)
 
 
 def empty_frame(spark, ddl: str) -> DataFrame:

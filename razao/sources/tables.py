@@ -63,6 +63,16 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     return df
 
 
+MASTER_TABLES = ["tenants", "empresa", "configcaixa", "company_directory", "produto",
+                 "produtoimp", "ack_log"]
+
+
+def load_masters(spark: SparkSession, data_dir: str, envelopes: DataFrame) -> Inputs:
+    """The master tables of a data folder (re-read on every call) with given envelopes."""
+    tables = {name: read_table(spark, data_dir, name) for name in MASTER_TABLES}
+    return Inputs(envelopes=envelopes, **tables)
+
+
 def load_inputs(spark: SparkSession, data_dir: str) -> Inputs:
     """All eight tables of a data folder, with declared schemas."""
     tables = {name: read_table(spark, data_dir, name) for name in schemas.INPUT_TABLES}

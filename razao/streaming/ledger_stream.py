@@ -41,7 +41,7 @@ from razao.operators import reports as rp
 from razao.plans.ledger import STAGED_COLUMNS, ledger_events, routes_of
 from razao.schemas import SALE_KEY
 from razao.sources.ledger_store import Ledger
-from razao.sources.tables import Inputs, load_inputs
+from razao.sources.tables import Inputs, load_masters
 
 EVENT_TABLES = {
     "headers": schemas.HEADER_EVENT,
@@ -109,7 +109,7 @@ class LedgerStreamJob:
 
     def masters(self, spark: SparkSession, batch: DataFrame) -> Inputs:
         """Master tables re-read for this micro-batch, with the batch as envelopes."""
-        return load_inputs(spark, self.masters_dir).with_envelopes(batch)
+        return load_masters(spark, self.masters_dir, batch)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
