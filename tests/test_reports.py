@@ -225,3 +225,87 @@ def test_pair_affinity_is_exact(case, spark):
     _, _, folder_model = case
     got = plans_reports.product_pair_affinity(spark, folder_model.data_dir)
     assert bag(got.collect()) == bag(want)
+
+
+def test_line_groupings(case):
+    (venda, mov, _, _), led, _ = case
+    live = live_keys(venda)
+    ncm = defaultdict(lambda: [0, Decimal(0), None, None, None])
+    cfop = defaultdict(lambda: [0, Decimal(0)])
+    price = defaultdict(list)
+
+    def add(a, i, v):
+        if v is not None:
+            a[i] = v if a[i] is None else a[i] + v
+    for (key, _), m in mov.items():
+        if key not in live:
+            continue
+        month = m["data"].replace(day=1)
+        a = ncm[(key[0], m["ncm"], month)]
+        a[0] += 1
+        a[1] += m["subtotal"]
+        add(a, 2, m["vlricms"])
+        add(a, 3, m["vlrpis"])
+        add(a, 4, m["vlrcofins"])
+        c = cfop[(key[0], key[1], month, m["cfop"])]
+        c[0] += 1
+        c[1] += m["subtotal"]
+        price[(key[0], key[1], m["codproduto"], m["data"])].append(m["venda"])
+    assert bag(rp.tax_by_ncm_monthly(led.lines, led.headers).collect()) == bag(
+        (*k, *a) for k, a in ncm.items())
+    assert bag(rp.sales_by_cfop(led.lines, led.headers).collect()) == bag(
+        (*k, *a) for k, a in cfop.items())
+    assert bag(rp.unit_price_history(led.lines, led.headers).collect()) == bag(
+        (*k, len(v), min(v), max(v), min(v) != max(v)) for k, v in price.items())
+
+
+def test_header_groupings(case):
+    (venda, _, _, xmlt), led, _ = case
+    series = defaultdict(list)
+    hours = defaultdict(lambda: [0, Decimal(0)])
+    for k, v in venda.items():
+        series[(k[0], k[1], k[3])].append((v, int(k[4])))
+        if not v["cancelado"]:
+            h = hours[(k[0], k[1], v["data"].hour)]
+            h[0] += 1
+            h[1] += v["valor"] or 0
+    want = [(*s, sum(not v["cancelado"] for v, _ in rows), sum(v["cancelado"] for v, _ in rows),
+             min(n for _, n in rows), max(n for _, n in rows),
+             min(v["data"] for v, _ in rows), max(v["data"] for v, _ in rows))
+            for s, rows in series.items()]
+    assert bag(rp.terminal_series_activity(led.headers).collect()) == bag(want)
+    assert bag(rp.hourly_sales_profile(led.headers).collect()) == bag(
+        (*k, *a) for k, a in hours.items())
+    backlog = defaultdict(list)
+    for k, a in xmlt.items():
+        if a["status"] == "9":
+            backlog[(k[0], k[1])].append(a["datanf"])
+    assert bag(rp.contingency_backlog(led.archive).collect()) == bag(
+        (*k, len(v), min(v), max(v)) for k, v in backlog.items())
+
+
+def test_latency_quantiles_within_rank_bounds(case, spark):
+    from datetime import datetime as dt
+    from razao.plans import quality
+    _, _, model = case
+    delays = defaultdict(list)
+    for seq, tenant, idempresa in model.routed:
+        e, xml, kind, root, _ = model.docs[seq]
+        if model.reason(seq, tenant) is None and kind in ("sale_wrapped", "sale_bare"):
+            from tests.row_model import child, sale_inf, text
+            dh = text(child(sale_inf(kind, root), "ide"), "dhEmi")
+            issued = dt.fromisoformat(dh.replace("Z", "+00:00"))
+            delays[(tenant, idempresa)].append((e.polled_at.to_pydatetime() - issued)
+                                               .total_seconds())
+    got = {(r.tenant, r.idempresa): r for r in
+           quality.feed_latency_quantiles(spark, model.data_dir).collect()}
+    assert set(got) == set(delays)
+    import math
+    for k, values in delays.items():
+        values.sort()
+        n = len(values)
+        assert got[k].events == n
+        for q, v in ((0.5, got[k].p50), (0.9, got[k].p90), (0.99, got[k].p99)):
+            lo = min(max(math.floor((q - 0.01) * n), 1), n)
+            hi = min(max(math.ceil((q + 0.01) * n), 1), n)
+            assert values[lo - 1] - 1e-6 <= v <= values[hi - 1] + 1e-6
