@@ -30,6 +30,17 @@ def _order(*cols: str) -> Column:
     return F.struct(F.col("_phase"), *[F.col(c) for c in cols])
 
 
+def _clustered(rows: DataFrame, cluster: bool) -> DataFrame:
+    """Shuffle by sale-key range instead of hash when the result will be written by tenant.
+
+    The fold needs one shuffle either way; a range shuffle leaves every task
+    with a contiguous run of tenants (a busy tenant spread over many tasks by
+    the sampled bounds), so a tenant-partitioned write makes about one file
+    per task instead of one per task and tenant.
+    """
+    return rows.repartitionByRange(*SALE_KEY) if cluster else rows
+
+
 def _as_state(state: DataFrame | None, ddl: str, order_cols: list[str]) -> DataFrame | None:
     if state is None:
         return None
@@ -44,7 +55,8 @@ def _as_events(events: DataFrame, ddl: str, extra: list[str]) -> DataFrame:
     return events.select(*cols).withColumn("_phase", F.lit(EVENT_PHASE))
 
 
-def merge_headers(events: DataFrame, state: DataFrame | None = None) -> DataFrame:
+def merge_headers(events: DataFrame, state: DataFrame | None = None,
+                  cluster: bool = False) -> DataFrame:
     """Header ledger: the first event sets every column, the last sets ``cancelado``.
 
     So a sale then a void keeps the sale's amounts with ``cancelado`` true; a
@@ -54,7 +66,7 @@ def merge_headers(events: DataFrame, state: DataFrame | None = None) -> DataFram
     value_cols = [c for c in schemas.column_names(schemas.HEADER_LEDGER) if c not in SALE_KEY]
     ev = _as_events(events, schemas.HEADER_LEDGER, ["seq"])
     st = _as_state(state, schemas.HEADER_LEDGER, ["seq"])
-    rows = ev if st is None else st.unionByName(ev)
+    rows = _clustered(ev if st is None else st.unionByName(ev), cluster)
     order = _order("seq")
     folded = rows.groupBy(*SALE_KEY).agg(
         F.min_by(F.struct(*[F.col(c) for c in value_cols]), order).alias("first"),
@@ -74,7 +86,7 @@ def void_keys(header_events: DataFrame) -> DataFrame:
 
 
 def merge_lines(events: DataFrame, voids: DataFrame | None = None,
-                state: DataFrame | None = None) -> DataFrame:
+                state: DataFrame | None = None, cluster: bool = False) -> DataFrame:
     """Line ledger: the first line written for an item number is kept for good.
 
     Ordered by ``(seq, pos)``: an earlier receipt's catalog values are frozen,
@@ -87,7 +99,7 @@ def merge_lines(events: DataFrame, voids: DataFrame | None = None,
     value_cols = [c for c in schemas.column_names(schemas.LINE_LEDGER) if c not in key]
     ev = _as_events(events, schemas.LINE_LEDGER, ["seq", "pos"])
     st = _as_state(state, schemas.LINE_LEDGER, ["seq", "pos"])
-    rows = ev if st is None else st.unionByName(ev)
+    rows = _clustered(ev if st is None else st.unionByName(ev), cluster)
     order = _order("seq", "pos")
     folded = rows.groupBy(*key).agg(
         F.min_by(F.struct(*[F.col(c) for c in value_cols]), order).alias("first"),
@@ -124,7 +136,7 @@ def void_delete_payments(payments: DataFrame, voids: DataFrame) -> DataFrame:
 
 
 def merge_payments(events: DataFrame, voids: DataFrame,
-                   state: DataFrame | None = None) -> DataFrame:
+                   state: DataFrame | None = None, cluster: bool = False) -> DataFrame:
     """Payment ledger: a void deletes earlier payments; a later resend updates amounts.
 
     Only payment events after the key's last void count (state rows count
@@ -141,6 +153,7 @@ def merge_payments(events: DataFrame, voids: DataFrame,
     counting = (rows.join(last_void, SALE_KEY, "left")
                 .where(F.col("_last_void").isNull()
                        | ((F.col("_phase") == EVENT_PHASE) & (F.col("seq") > F.col("_last_void")))))
+    counting = _clustered(counting, cluster)
     order = _order("seq")
     folded = counting.groupBy(*key).agg(
         F.min_by(F.struct(*[F.col(c) for c in value_cols]), order).alias("first"),
@@ -150,12 +163,13 @@ def merge_payments(events: DataFrame, voids: DataFrame,
     return conform(out, schemas.PAYMENT_LEDGER)
 
 
-def merge_archive(events: DataFrame, state: DataFrame | None = None) -> DataFrame:
+def merge_archive(events: DataFrame, state: DataFrame | None = None,
+                  cluster: bool = False) -> DataFrame:
     """Archive: the latest document of a sale key replaces every column."""
     value_cols = [c for c in schemas.column_names(schemas.ARCHIVE_LEDGER) if c not in SALE_KEY]
     ev = _as_events(events, schemas.ARCHIVE_LEDGER, ["seq"])
     st = _as_state(state, schemas.ARCHIVE_LEDGER, ["seq"])
-    rows = ev if st is None else st.unionByName(ev)
+    rows = _clustered(ev if st is None else st.unionByName(ev), cluster)
     folded = rows.groupBy(*SALE_KEY).agg(
         F.max_by(F.struct(*[F.col(c) for c in value_cols]), _order("seq")).alias("last"))
     out = folded.select(*SALE_KEY, *[F.col("last")[c].alias(c) for c in value_cols])

@@ -82,14 +82,20 @@ def ledger_events(gated: DataFrame, produto: DataFrame, produtoimp: DataFrame) -
     return LedgerEvents(headers, lines, payments, archive, mg.void_keys(headers))
 
 
-def fold_ledger(events: LedgerEvents, state: Ledger | None = None) -> Ledger:
-    """Fold events (over an optional existing ledger) into the four tables."""
+def fold_ledger(events: LedgerEvents, state: Ledger | None = None,
+                cluster: bool = False) -> Ledger:
+    """Fold events (over an optional existing ledger) into the four tables.
+
+    ``cluster`` range-partitions the fold by sale key, for a ledger about to
+    be written partitioned by tenant.
+    """
     return Ledger(
-        headers=mg.merge_headers(events.headers, state.headers if state else None),
-        lines=mg.merge_lines(events.lines, events.voids, state.lines if state else None),
+        headers=mg.merge_headers(events.headers, state.headers if state else None, cluster),
+        lines=mg.merge_lines(events.lines, events.voids, state.lines if state else None,
+                             cluster),
         payments=mg.merge_payments(events.payments, events.voids,
-                                   state.payments if state else None),
-        archive=mg.merge_archive(events.archive, state.archive if state else None))
+                                   state.payments if state else None, cluster),
+        archive=mg.merge_archive(events.archive, state.archive if state else None, cluster))
 
 
 def ledger_of(inputs: Inputs) -> Ledger:
@@ -117,7 +123,8 @@ def write_run(spark: SparkSession, routed: DataFrame, inputs: Inputs, out_dir: s
         lambda hits: write_table(hits, os.path.join(out_dir, "ambiguous_documents"))
     ).select(*STAGED_COLUMNS)
     state = read_ledger(spark, state_dir) if state_dir else None
-    ledger = fold_ledger(ledger_events(gated, inputs.produto, inputs.produtoimp), state)
+    ledger = fold_ledger(ledger_events(gated, inputs.produto, inputs.produtoimp), state,
+                         cluster=True)
     ledger_path = os.path.join(out_dir, "ledger")
     write_ledger(ledger, ledger_path)
     rejects = write_table(gt.rejected_documents(gated),

@@ -96,8 +96,10 @@ def write_ledger(ledger: Ledger, path: str) -> None:
     """Write the four tables under ``path/<table>``, partitioned by tenant.
 
     Dynamic partition overwrite replaces only the tenants present in
-    ``ledger``. Rows are clustered by tenant within each task so every task
-    writes one file per tenant it holds.
+    ``ledger``. Rows are sorted by tenant within each task so a task writes
+    its tenants one after another; folded with ``cluster=True`` each task
+    holds a contiguous run of tenants, which keeps the file count near the
+    task count.
     """
     shaped = {"venda": venda_rows(ledger.headers), "vendamov": vendamov_rows(ledger.lines),
               "vendarec": vendarec_rows(ledger.payments), "vendaxml": vendaxml_rows(ledger.archive)}
