@@ -49,6 +49,17 @@ def access_key_from_id(id_col, trim: bool = False) -> Column:
     return F.trim(key) if trim else key
 
 
+def fixed_width_number(c, width: int) -> Column:
+    """Integer value of a digit string written with exactly ``width`` digits.
+
+    Null when the text is not an unsigned integer or its value needs more
+    than ``width`` digits (unlike :func:`padded_number`, nothing is cut).
+    """
+    c = F.col(c) if isinstance(c, str) else c
+    value = F.regexp_replace(c, r"^0+(?=[0-9])", "")
+    return F.when(F.length(value) <= width, padded_number(c, width))
+
+
 def mod11_check_digit(digits43) -> Column:
     """Mod-11 check digit of 43 digits, weights 2..9 repeating from the right.
 
@@ -75,8 +86,8 @@ def access_key_checks(chave, serie, nnf) -> dict[str, Column]:
                            == mod11_check_digit(F.substring(c, 1, 43)))
     fields_ok = (well_formed
                  & (F.substring(c, 21, 2) == F.lit(NFCE_MODEL))
-                 & F.coalesce(F.substring(c, 23, 3) == padded_number(serie, 3), F.lit(False))
-                 & F.coalesce(F.substring(c, 26, 9) == padded_number(nnf, 9), F.lit(False)))
+                 & F.coalesce(F.substring(c, 23, 3) == fixed_width_number(serie, 3), F.lit(False))
+                 & F.coalesce(F.substring(c, 26, 9) == fixed_width_number(nnf, 9), F.lit(False)))
     fields_ok = F.coalesce(fields_ok, F.lit(False))
     dv_ok = F.coalesce(dv_ok, F.lit(False))
     return {

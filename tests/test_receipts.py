@@ -179,3 +179,14 @@ def test_wall_clock_is_never_moved_through_utc(spark, dh, day, hour):
     _, led = run(spark, [R.sale(dh=dh)])
     (p,) = led.payments.collect()
     assert (p.data, p.hora) == (day, hour)
+
+
+def test_access_key_fields_must_fit_their_width(spark):
+    from razao.functions.fiscal import access_key_checks
+    # made-up keys: model 65, series 002 / 1000, number 000000617
+    key = "2620071122233300018165002000000617100000001"
+    rows = [(key + "0", "2", "617"), (key + "0", "1000", "617"), (key + "0", "2", "1000000617")]
+    df = spark.createDataFrame(rows, "chave string, serie string, nnf string")
+    checks = access_key_checks("chave", "serie", "nnf")
+    got = [r[0] for r in df.select(checks["fields_ok"]).collect()]
+    assert got == [True, False, False]
