@@ -21,6 +21,14 @@ Design:
   make to live sales: the fold of the touched sale keys after the batch minus
   the fold before it. Summing the changes gives current totals and corrects
   past days when voids, resends or late receipts arrive.
+* **Compaction.** Every ``compact_every`` batches the fold so far is written
+  as a snapshot of the four tables. Reads and the daily-total changes then
+  fold only the latest snapshot and the batches after it, so their cost
+  follows the recent batches rather than the whole history. A batch always
+  uses a snapshot strictly older than itself, so a retried batch computes
+  the same changes. Snapshot rows count as earlier than every later event,
+  which holds because envelopes are streamed in ``seq`` order; without
+  compaction (``compact_every=None``) batches may arrive in any order.
 """
 
 from __future__ import annotations
@@ -55,6 +63,13 @@ TOTALS = ("tenant string, idempresa bigint, day date, sales bigint, valor decima
           "desconto decimal(25,2), estadual decimal(25,2), federal decimal(25,2)")
 STORED_TABLES = {**EVENT_TABLES, "rejects": REJECT_ROWS, "acks": schemas.ACKS,
                  "totals_delta": TOTALS}
+SNAPSHOT_TABLES = {
+    "headers": schemas.HEADER_LEDGER,
+    "lines": schemas.LINE_LEDGER,
+    "payments": schemas.PAYMENT_LEDGER,
+    "archive": schemas.ARCHIVE_LEDGER,
+}
+SNAPSHOT_INDEX = "upto bigint"
 
 
 def envelope_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -88,6 +103,67 @@ class LedgerStore:
         for table, ddl in STORED_TABLES.items():
             (empty_frame(spark, ddl).write.mode("ignore")
              .parquet(self.batch_path(table, -1)))
+        empty_frame(spark, SNAPSHOT_INDEX).write.mode("ignore").parquet(self.path("snapshot_index"))
+
+    def latest_snapshot(self, spark: SparkSession, before: int | None = None) -> int | None:
+        """Last batch covered by a snapshot (only snapshots older than ``before``)."""
+        index = spark.read.schema(SNAPSHOT_INDEX).parquet(self.path("snapshot_index"))
+        if before is not None:
+            index = index.where(F.col("upto") < before)
+        return index.agg(F.max("upto")).first()[0]
+
+    def read_snapshot(self, spark: SparkSession, upto: int) -> Ledger:
+        frames = {name: spark.read.schema(ddl).parquet(self.path("snapshots", f"upto={upto}", name))
+                  for name, ddl in SNAPSHOT_TABLES.items()}
+        return Ledger(**frames)
+
+    def events_between(self, spark: SparkSession, table: str, after: int | None,
+                       upto: int | None) -> DataFrame:
+        """Events of batches in ``(after, upto]``; open ends are unbounded."""
+        df = self.read(spark, table, EVENT_TABLES[table])
+        if after is not None:
+            df = df.where(F.col("batch_id") > after)
+        if upto is not None:
+            df = df.where(F.col("batch_id") <= upto)
+        return df
+
+    def fold(self, spark: SparkSession, upto: int | None = None,
+             snapshot: int | None = None, keys: DataFrame | None = None,
+             tables: tuple[str, ...] = ("headers", "lines", "payments", "archive")) -> Ledger:
+        """The ledger after batch ``upto``: a snapshot plus the event batches after it.
+
+        ``keys`` restricts the fold to some sale keys (a semi join on both the
+        snapshot and the events).
+        """
+        state = self.read_snapshot(spark, snapshot) if snapshot is not None else None
+        ev = {name: self.events_between(spark, name, snapshot, upto) for name in tables}
+        if keys is not None:
+            ev = {n: df.join(keys, SALE_KEY, "left_semi") for n, df in ev.items()}
+            if state is not None:
+                state = Ledger(*[df.join(keys, SALE_KEY, "left_semi")
+                                 for df in state.tables().values()])
+        headers = ev.get("headers", self.events_between(spark, "headers", snapshot, upto))
+        voids = mg.void_keys(headers)
+        out = {}
+        if "headers" in tables:
+            out["headers"] = mg.merge_headers(headers, state.headers if state else None)
+        if "lines" in tables:
+            out["lines"] = mg.merge_lines(ev["lines"], voids, state.lines if state else None)
+        if "payments" in tables:
+            out["payments"] = mg.merge_payments(ev["payments"], voids,
+                                                state.payments if state else None)
+        if "archive" in tables:
+            out["archive"] = mg.merge_archive(ev["archive"], state.archive if state else None)
+        return Ledger(**{n: out.get(n) for n in SNAPSHOT_TABLES})
+
+    def compact(self, spark: SparkSession, upto: int) -> None:
+        """Write the fold up to batch ``upto`` as a snapshot and record it."""
+        previous = self.latest_snapshot(spark, before=upto)
+        ledger = self.fold(spark, upto=upto, snapshot=previous)
+        for name in SNAPSHOT_TABLES:
+            _write(getattr(ledger, name), self.path("snapshots", f"upto={upto}", name))
+        (spark.createDataFrame([(upto,)], SNAPSHOT_INDEX).write.mode("append")
+         .parquet(self.path("snapshot_index")))
 
 
 def _write(df: DataFrame, path: str) -> None:
@@ -103,9 +179,10 @@ def _staged(df: DataFrame, path: str) -> DataFrame:
 class LedgerStreamJob:
     """The ``foreachBatch`` handler of the streaming ledger."""
 
-    def __init__(self, masters_dir: str, out_dir: str):
+    def __init__(self, masters_dir: str, out_dir: str, compact_every: int | None = 20):
         self.masters_dir = masters_dir
         self.store = LedgerStore(out_dir)
+        self.compact_every = compact_every
 
     def masters(self, spark: SparkSession, batch: DataFrame) -> Inputs:
         """Master tables re-read for this micro-batch, with the batch as envelopes."""
@@ -140,20 +217,21 @@ class LedgerStreamJob:
         _write(gt.ack_outbox(gated, acked_before), store.batch_path("acks", batch_id))
 
         self.write_totals_delta(spark, batch_id)
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            store.compact(spark, batch_id)
 
     def write_totals_delta(self, spark: SparkSession, batch_id: int) -> None:
         """Change this batch makes to live daily totals of the sale keys it touched."""
         store = self.store
-        headers = (store.read(spark, "headers", schemas.HEADER_EVENT)
-                   .where(F.col("batch_id") <= batch_id))
-        touched = headers.where(F.col("batch_id") == batch_id).select(*SALE_KEY).distinct()
-        history = headers.join(touched, SALE_KEY, "left_semi")
-        before = rp.daily_sales_by_company(
-            mg.merge_headers(history.where(F.col("batch_id") < batch_id)))
-        after = rp.daily_sales_by_company(mg.merge_headers(history))
+        snapshot = store.latest_snapshot(spark, before=batch_id)
+        touched = (store.events_between(spark, "headers", batch_id - 1, batch_id)
+                   .select(*SALE_KEY).distinct())
+        before = store.fold(spark, batch_id - 1, snapshot, touched, ("headers",)).headers
+        after = store.fold(spark, batch_id, snapshot, touched, ("headers",)).headers
         cols = ["sales", "valor", "desconto", "estadual", "federal"]
-        negated = before.select("tenant", "idempresa", "day", *[(-F.col(c)).alias(c) for c in cols])
-        delta = (after.unionByName(negated)
+        negated = (rp.daily_sales_by_company(before)
+                   .select("tenant", "idempresa", "day", *[(-F.col(c)).alias(c) for c in cols]))
+        delta = (rp.daily_sales_by_company(after).unionByName(negated)
                  .groupBy("tenant", "idempresa", "day")
                  .agg(*[F.sum(c).alias(c) for c in cols]))
         _write(conform(delta, TOTALS), store.batch_path("totals_delta", batch_id))
@@ -162,14 +240,16 @@ class LedgerStreamJob:
 def start_ledger_stream(spark: SparkSession, landing_dir: str, masters_dir: str, out_dir: str,
                         checkpoint_dir: str, files_per_batch: int = 1,
                         available_now: bool = True,
-                        processing_time: str = "25 seconds") -> StreamingQuery:
+                        processing_time: str = "25 seconds",
+                        compact_every: int | None = 20) -> StreamingQuery:
     """Start the streaming ledger over ``landing_dir``.
 
     ``available_now`` processes what has landed and stops (tests, catch-up
     runs); otherwise the query polls on ``processing_time``, the schedule the
-    feed is polled on.
+    feed is polled on. Every ``compact_every`` batches the ledger so far is
+    written as a snapshot.
     """
-    job = LedgerStreamJob(masters_dir, out_dir)
+    job = LedgerStreamJob(masters_dir, out_dir, compact_every)
     job.store.create(spark)
     writer = (envelope_stream(spark, landing_dir, files_per_batch).writeStream
               .foreachBatch(job)
@@ -180,14 +260,9 @@ def start_ledger_stream(spark: SparkSession, landing_dir: str, masters_dir: str,
 
 
 def stream_ledger(spark: SparkSession, out_dir: str) -> Ledger:
-    """The current ledger: the keyed fold of every stored event batch."""
+    """The current ledger: the latest snapshot folded with every later event batch."""
     store = LedgerStore(out_dir)
-    ev = {name: store.read(spark, name, ddl) for name, ddl in EVENT_TABLES.items()}
-    voids = mg.void_keys(ev["headers"])
-    return Ledger(headers=mg.merge_headers(ev["headers"]),
-                  lines=mg.merge_lines(ev["lines"], voids),
-                  payments=mg.merge_payments(ev["payments"], voids),
-                  archive=mg.merge_archive(ev["archive"]))
+    return store.fold(spark, snapshot=store.latest_snapshot(spark))
 
 
 def stream_rejects(spark: SparkSession, out_dir: str) -> DataFrame:

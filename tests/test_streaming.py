@@ -76,3 +76,23 @@ def test_retried_batch_changes_nothing(spark, folder, batch, tmp_path):
     assert rows(led.headers) == batch["headers"]
     assert rows(led.payments) == batch["payments"]
     assert rows(ls.stream_daily_totals(spark, out)) == batch["daily"]
+
+
+def test_compaction_keeps_ledger_and_totals(spark, folder, batch, tmp_path):
+    out = str(tmp_path / "out")
+    env = read_table(spark, folder, "envelopes")
+    job = ls.LedgerStreamJob(folder, out, compact_every=2)
+    job.store.create(spark)
+    hi = env.agg(F.max("seq")).first()[0] + 1
+    cuts = [0, hi // 4, hi // 2, 3 * hi // 4, hi]
+    parts = [env.where((F.col("seq") >= a) & (F.col("seq") < b)) for a, b in zip(cuts, cuts[1:])]
+    for batch_id, part in enumerate(parts):
+        job(part, batch_id)
+    job(parts[3], 3)
+    assert job.store.latest_snapshot(spark) == 3
+    led = ls.stream_ledger(spark, out)
+    assert rows(led.headers) == batch["headers"]
+    assert rows(led.lines) == batch["lines"]
+    assert rows(led.payments) == batch["payments"]
+    assert rows(led.archive) == batch["archive"]
+    assert rows(ls.stream_daily_totals(spark, out)) == batch["daily"]
