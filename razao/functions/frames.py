@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from razao.schemas import column_names
 
 # Largest dimension (in rows) that a job will broadcast on its own. Above it
 # the join is left to a shuffle, where adaptive execution may still broadcast
@@ -44,6 +43,3 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
-
-def names(ddl: str) -> list[str]:
-    return column_names(ddl)

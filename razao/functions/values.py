@@ -17,7 +17,9 @@ SIGNED_INT = r"^[+-]?[0-9]+$"
 DOT_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
 LOCAL_DATETIME_WITH_OFFSET = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}:[0-9]{2})$")
-STRICT_BASE64 = r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
+# Standard base64 alphabet with at most two '=' at the end; the length
+# (a multiple of 4) is checked separately, which keeps the pattern linear.
+BASE64_TEXT = r"^[A-Za-z0-9+/]*={0,2}$"
 
 
 def _col(c) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from razao import schemas
 from razao.functions.values import (
-    STRICT_BASE64,
+    BASE64_TEXT,
     is_dot_decimal,
     is_int,
     is_local_datetime,
@@ -58,7 +58,7 @@ def decode_payloads(envelopes: DataFrame, payload: str = "nfce") -> DataFrame:
     UTF-8. Nothing throws, so one bad payload never affects another row.
     """
     p = F.col(payload)
-    strict = p.rlike(r"^[A-Za-z0-9+/]*={0,2}$") & (F.length(p) % 4 == 0)
+    strict = p.rlike(BASE64_TEXT) & (F.length(p) % 4 == 0)
     text = F.try_validate_utf8(F.try_to_binary(p, F.lit("base64")).cast("string"))
     return envelopes.select("*", _barrier(F.when(strict, text), "xml"))
 

@@ -21,10 +21,6 @@ from razao.schemas import SALE_KEY
 SERIES = ["tenant", "idempresa", "caixa"]
 
 
-def _dec(c: Column, t: str) -> Column:
-    return c.cast(t)
-
-
 def live_headers(headers: DataFrame) -> DataFrame:
     return headers.where(~F.col("cancelado"))
 

@@ -108,9 +108,6 @@ ARCHIVE_VALUES = ("datanf timestamp_ntz, chave string, status string, motivo str
 ARCHIVE_LEDGER = f"{KEY_COLUMNS}, {ARCHIVE_VALUES}"
 ARCHIVE_EVENT = f"seq bigint, {KEY_COLUMNS}, {ARCHIVE_VALUES}"
 
-REJECTS = ("seq bigint, tenant string, idempresa bigint, feed string, envelope_id string, "
-           "reason string, nfce string")
-GATE = "seq bigint, tenant string, idempresa bigint, kind string, reason string"
 ACKS = "feed string, envelope_id string"
 
 # Gate reasons, in the order they are tested: the first that applies wins.

@@ -44,10 +44,6 @@ class Inputs:
         return Inputs(self.tenants, self.empresa, self.configcaixa, self.company_directory,
                       self.produto, self.produtoimp, envelopes, self.ack_log)
 
-    def masters(self) -> "Inputs":
-        """The same inputs; master tables are lazily re-read by every action."""
-        return self
-
 
 def spread_small_scan(df: DataFrame) -> DataFrame:
     """Round-robin a scan that yields fewer partitions than the cluster has cores.
