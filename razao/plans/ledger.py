@@ -63,14 +63,20 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def gate(inputs: Inputs, stage: Callable[[DataFrame], DataFrame] = checkpointed) -> DataFrame:
+def gate(inputs: Inputs, stage: Callable[[DataFrame], DataFrame] = checkpointed,
+         payload: bool = True) -> DataFrame:
     """Routed, parsed and gated documents (``reason`` null means accepted).
 
     ``stage`` materialises the parsed documents once (a checkpoint, or a
     written table in a batch run); the catalog check and every consumer then
-    read that instead of parsing the feed again.
+    read that instead of parsing the feed again. With ``payload=False`` the
+    raw base64 payload is dropped before staging (``nfce`` is null), for
+    callers that never read it: the staged copy then holds parsed fields only.
     """
-    routed = stage(gt.routed_documents(inputs.envelopes, routes_of(inputs)))
+    routed = gt.routed_documents(inputs.envelopes, routes_of(inputs))
+    if not payload:
+        routed = routed.withColumn("nfce", F.lit(None).cast("string"))
+    routed = stage(routed)
     return gt.apply_gate(routed, inputs.produto, inputs.produtoimp, stage).select(*STAGED_COLUMNS)
 
 
@@ -98,9 +104,13 @@ def fold_ledger(events: LedgerEvents, state: Ledger | None = None,
         archive=mg.merge_archive(events.archive, state.archive if state else None, cluster))
 
 
-def ledger_of(inputs: Inputs) -> Ledger:
-    """The final ledger of all envelopes from empty state, without writing it."""
-    gated = gate(inputs)
+def ledger_of(inputs: Inputs, payload: bool = True) -> Ledger:
+    """The final ledger of all envelopes from empty state, without writing it.
+
+    With ``payload=False`` the archive's ``nfxml`` is left null, which spares
+    reports that never read the raw documents from staging them.
+    """
+    gated = gate(inputs, payload=payload)
     return fold_ledger(ledger_events(gated, inputs.produto, inputs.produtoimp))
 
 

@@ -20,8 +20,9 @@ from razao.sources.ledger_store import LEDGER_TABLES, read_ledger_tables, write_
 from razao.sources.tables import load_inputs
 
 
-def _ledger(spark: SparkSession, data_dir: str):
-    return ledger_of(load_inputs(spark, data_dir))
+def _ledger(spark: SparkSession, data_dir: str, payload: bool = False):
+    """The folded ledger; reports read no raw documents, so by default none are staged."""
+    return ledger_of(load_inputs(spark, data_dir), payload=payload)
 
 
 # ---------------------------------------------------------------- the ledger
@@ -43,7 +44,7 @@ def merge_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final document archive: the latest document per sale key."""
-    return _ledger(spark, data_dir).archive
+    return _ledger(spark, data_dir, payload=True).archive
 
 
 def receipts_to_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,7 +176,7 @@ def header_line_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_tax_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sold products without a tax profile."""
     inputs = load_inputs(spark, data_dir)
-    led = ledger_of(inputs)
+    led = ledger_of(inputs, payload=False)
     return rp.missing_tax_profiles(led.lines, inputs.produto, inputs.produtoimp)
 
 
