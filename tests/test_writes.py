@@ -55,3 +55,17 @@ def test_rewriting_one_tenant_leaves_others_untouched(spark, written, tmp_path):
               read_ledger_tables(spark, path)["venda"].groupBy("tenant").count().collect()}
     want = {r.tenant: r["count"] for r in folded.headers.groupBy("tenant").count().collect()}
     assert counts == want
+
+
+def test_sync_for_a_terminal_that_is_not_nfce_writes_empty_tables(spark, tmp_path):
+    from razao.plans.ledger import sync_company
+    folder = data_dir("odd")
+    inputs = load_inputs(spark, folder)
+    other = (inputs.configcaixa.where(F.col("equipamento").isNotNull()
+                                      & (F.col("equipamento") != 3)
+                                      & F.col("serial").isNotNull())
+             .select("tenant", "serial").first())
+    assert other is not None
+    result = sync_company(spark, inputs, other.tenant, other.serial, str(tmp_path / "one"))
+    assert all(df.count() == 0 for df in result.ledger.tables().values())
+    assert result.rejects.count() == 0 and result.acks.count() == 0
