@@ -74,3 +74,28 @@ def test_field_readers(spark, model):
     assert bag(documents.header_cfop(spark, model.data_dir).collect()) == bag(cfops)
     assert bag(documents.federal_tax(spark, model.data_dir).collect()) == bag(federal)
     assert bag(documents.authorization_status(spark, model.data_dir).collect()) == bag(status)
+
+
+def test_item_and_tender_events(spark, model):
+    from razao.plans import events
+    items, tenders = [], []
+    for seq, tenant, idempresa in model.routed:
+        if model.reason(seq, tenant) is not None:
+            continue
+        e, xml, kind, root, _ = model.docs[seq]
+        if kind not in SALES:
+            continue
+        inf = sale_inf(kind, root)
+        dets = [d for d in inf if local(d.tag) == "det"]
+        for pos, d in enumerate(dets):
+            p = child(d, "prod")
+            item = 1 if len(dets) == 1 else int(d.attrib["nItem"])
+            items.append((seq, tenant, idempresa, pos, item, text(p, "cProd"), text(p, "CFOP"),
+                          dot_dec(text(p, "qCom"), 15, 4), dot_dec(text(p, "vUnCom"), 21, 10),
+                          dot_dec(text(p, "vProd"), 15, 2)))
+        flat = [t for pg in inf if local(pg.tag) == "pag" for t in pg if local(t.tag) == "detPag"]
+        for i, t in enumerate(flat):
+            tenders.append((seq, tenant, idempresa, i + 1, text(t, "tPag"),
+                            dot_dec(text(t, "vPag"), 15, 2)))
+    assert bag(events.explode_items(spark, model.data_dir).collect()) == bag(items)
+    assert bag(events.explode_payments(spark, model.data_dir).collect()) == bag(tenders)
