@@ -94,6 +94,8 @@ def test_contingency_defaults_and_accents(spark):
 
 
 def test_gate_reasons(spark):
+    # The broken payloads below (bad base64, Latin-1 bytes, truncated or
+    # trailing XML, bad values) are made up for the test.
     latin1 = R.b64(R.sale().replace("Autorizado", "Autorização").encode("latin-1"))
     payloads = [
         "not base64!",                                   # bad_payload
