@@ -42,14 +42,14 @@ def group_equal_texts(documents: DataFrame, id_column: str = "doc_id", text_colu
     shared = groups.groupBy("body_hash").count().filter("count > 1").select("body_hash")
     narrow = keyed.select("doc_id", "body_hash")
     if shared.isEmpty():
-        found = join_groups(narrow, groups, ["body_hash"], "doc_id", "keep_id", "group_size")
+        found = join_groups(narrow, groups, ["body_hash"], "doc_id", "group_size")
     else:
         alone = join_groups(narrow, groups.join(shared, "body_hash", "left_anti"),
-                            ["body_hash"], "doc_id", "keep_id", "group_size")
+                            ["body_hash"], "doc_id", "group_size")
         colliding = keyed.join(shared, "body_hash", "left_semi")
         found = alone.unionByName(join_groups(
             colliding, grouped(colliding), ["body_hash", "body"],
-            "doc_id", "keep_id", "group_size").drop("body"))
+            "doc_id", "group_size").drop("body"))
     return found.select("doc_id", "keep_id", "group_size",
                         F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import functools
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from razao.session import work_dir
@@ -12,8 +10,8 @@ from razao.session import work_dir
 # White space that separates words: space, tab, line feed, vertical tab, form feed, return.
 SPACES = r"[\x20\x09-\x0D]+"
 
-# Rows of one hot key are dealt over this many join partitions.
-KEY_SPLITS = 48
+# Most keys that can be treated as hot, and the join partitions that each one's rows are dealt over.
+HOT_KEYS, KEY_SPLITS = 2_000, 48
 
 
 def stage(frame: DataFrame, name: str) -> DataFrame:
@@ -35,24 +33,20 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
-def _split_of(row_id: Column) -> Column:
-    return F.pmod(F.hash(row_id), F.lit(KEY_SPLITS))
-
-
-def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], row_id: str,
-                first_id: str, size: str) -> DataFrame:
+def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], row_id: str, size: str) -> DataFrame:
     """Join each row to its key's row in ``groups`` without sending a hot key to one task.
 
-    ``groups`` has one row per key with the smallest row id and the row count.
-    Rows are dealt over splits by their id. A key of one row needs only that
-    row's split; larger groups are repeated in every split.
+    ``groups`` has one row per key, with its row count in column ``size``. A
+    key is hot if it has more than one in HOT_KEYS of all rows, so there are
+    fewer hot keys than that and their list may be broadcast. Their rows are
+    dealt over KEY_SPLITS by row id, and their group rows repeated in each.
     """
-    splits = F.when(F.col(size) == 1, F.array(_split_of(F.col(first_id)))).otherwise(
-        F.sequence(F.lit(0), F.lit(KEY_SPLITS - 1)))
-    salted = groups.withColumn("_split", F.explode(splits))
-    return (rows.withColumn("_split", _split_of(F.col(row_id)))
-            .join(salted, [*keys, "_split"]).drop("_split"))
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return functools.reduce(DataFrame.unionByName, frames)
+    groups = stage(groups, "groups")
+    total = groups.agg(F.coalesce(F.sum(size), F.lit(0))).first()[0]
+    hot = F.col(size) > max(1, total // HOT_KEYS)
+    known = groups.filter(hot).select(*keys, F.lit(True).alias("_hot"))
+    dealt = rows.join(F.broadcast(known), keys, "left").withColumn("_split", F.when(
+        F.col("_hot"), F.pmod(F.hash(row_id), F.lit(KEY_SPLITS))).otherwise(0)).drop("_hot")
+    repeated = groups.withColumn("_split", F.explode(F.when(
+        hot, F.sequence(F.lit(0), F.lit(KEY_SPLITS - 1))).otherwise(F.array(F.lit(0)))))
+    return dealt.join(repeated, [*keys, "_split"]).drop("_split")

@@ -97,7 +97,7 @@ def candidate_pairs(signed: DataFrame) -> DataFrame:
     rows = signed.select("doc_id", F.explode("bands").alias("bucket"))
     ends = rows.groupBy("bucket").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"),
                                       F.count(F.lit(1)).alias("size")).filter("first_id < last_id")
-    pairs = join_groups(rows, ends, ["bucket"], "doc_id", "first_id", "size").select(
+    pairs = join_groups(rows, ends, ["bucket"], "doc_id", "size").select(
         "doc_id", F.explode(F.array("first_id", "last_id")).alias("other_id")).filter("doc_id != other_id")
     pairs = pairs.select(F.least("doc_id", "other_id").alias("doc_id"),
                          F.greatest("doc_id", "other_id").alias("other_id")).distinct()
@@ -158,9 +158,9 @@ def confirmed_links(texts: DataFrame, families: DataFrame, least_percent: int) -
                     [*(batch.column(c).slice(row, len(sets)) for c in ("doc_id", "family", "parts", "bins")),
                      pa.array(sets, pa.binary())], ["doc_id", "family", "parts", "bins", "shingles"])
 
-    sizes = families.groupBy("family").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("size"))
+    sizes = families.groupBy("family").agg(F.count(F.lit(1)).alias("size"))
     bins = 1 + families.count() // BLOCK_DOCUMENTS
-    sized = join_groups(families, sizes, ["family"], "doc_id", "first_id", "size").select(
+    sized = join_groups(families, sizes, ["family"], "doc_id", "size").select(
         "doc_id", "family", F.ceil(F.col("size") / BLOCK_DOCUMENTS).cast("int").alias("parts"),
         F.lit(bins).alias("bins"))
     kind = texts.schema["doc_id"].dataType.simpleString()
@@ -193,7 +193,7 @@ def near_duplicates(documents: DataFrame, least_percent: int = 85, id_column: st
     filled = signed.filter("n_shingles > 0")
     digest = ["digest_a", "digest_b", "n_shingles"]
     groups = filled.groupBy(digest).agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("size"))
-    classes = stage(join_groups(filled.select("doc_id", *digest), groups, digest, "doc_id", "first_id", "size")
+    classes = stage(join_groups(filled.select("doc_id", *digest), groups, digest, "doc_id", "size")
                     .select("doc_id", "n_shingles", "first_id"), "equal-sets")
     alone = classes.filter("doc_id = first_id").select("doc_id")
     families = connected_components(

@@ -68,10 +68,10 @@ def mixing_rates(documents: DataFrame, labelled: DataFrame, targets: dict[str, f
     Returns ``doc_id, n_tokens, posterior, rate``. A document of rate 2 is to
     be read twice, one of rate 0.5 every other time. Starting from rate 1,
     projected gradient steps reduce the squared distance between the domains'
-    totals and ``targets`` (shares, which need not sum to 1) of all tokens,
-    weighted so that small domains converge as fast as large ones. A round is one
-    aggregate over documents; only domain sums reach the driver. Rates stay
-    at ``least_rate`` or above, and totals then come as near as this allows.
+    totals and their ``targets`` (positive shares of all tokens), weighted so that small domains converge as fast as large ones. A round is
+    one aggregate over documents; only domain sums reach the driver. Rates stay
+    at ``least_rate`` or above; the whole grows by as much as the targets then
+    ask for.
     Empty texts have no tokens and a rate like others of their posterior.
     """
     domains = list(targets)
@@ -85,18 +85,30 @@ def mixing_rates(documents: DataFrame, labelled: DataFrame, targets: dict[str, f
     if total:
         # A domain that no document belongs to can't be reached and takes no step.
         scale = np.linalg.pinv(np.array(sums[1:]).reshape(len(p), -1) / total, rcond=1e-6)
-        goal = share / share.sum() * max(1.0, least_rate)
+        goal = share
         for _ in range(ROUNDS):
             mixed = judged.withColumn("rate", _rate(steps, least_rate))
             reached = np.array(mixed.agg(*(F.sum(size * F.col("rate") * a) for a in p)).first()) / total
-            if least_rate:      # every document stays, so the whole grows until its shares fit
-                goal = share / share.sum() * max((reached / np.maximum(share / share.sum(), 1e-9)).min(), 1.0)
+            if not steps:       # what must stay of the fullest domain sets how far the others grow
+                goal = share * max(1.0, least_rate * (reached / share).max())
             if np.abs(reached - goal).max() < TOLERANCE:
                 break
             steps.append(scale @ (reached - goal))
     return judged.withColumn("rate", _rate(steps, least_rate))
 
 
+def repeat_by_rate(documents: DataFrame, rates: DataFrame) -> DataFrame:
+    """Each document as often as its rate says, with all its columns.
+
+    The fraction of a rate decides by a hash of the id, so that of many
+    documents with rate 1.5 half are repeated.
+    """
+    chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
+    copies = rates.select("doc_id", F.floor(F.col("rate") + chance).cast("int").alias("_copies"))
+    return documents.join(copies.filter("_copies > 0"), "doc_id").withColumn(
+        "_copies", F.explode(F.sequence(F.lit(1), "_copies"))).select(documents.columns)
+
+
 def language_labels(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The language of the documents that people have labelled."""
     return documents.join(labels.select("doc_id"), "doc_id", "left_semi").select(
