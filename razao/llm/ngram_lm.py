@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from razao.llm.frames import read_documents, stage, whole_texts
 from razao.llm.wordhash import Words, mix, text_runs
 
-RUN_TOKENS = 2_000_000            # words whose n-grams are counted together, a longer text being a run of its own
+RUN_TOKENS = 1_500_000            # words whose n-grams are counted together, a longer text being a run of its own
 BUCKET_TOKENS = 2_000_000       # words of the corpus per bucket of n-grams
 ADDED = 0.1                     # to each word's count in the base distribution
 FOLDS = 10                      # fold 0 is held out; fold TUNING learns the mixture weights only
