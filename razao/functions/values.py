@@ -12,14 +12,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Shapes of the text values, as Java regular expressions.
-UNSIGNED_INT = r"^[0-9]+$"
-SIGNED_INT = r"^[+-]?[0-9]+$"
-DOT_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+UNSIGNED_INT = r"^[0-9]+\z"
+SIGNED_INT = r"^[+-]?[0-9]+\z"
+DOT_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 LOCAL_DATETIME_WITH_OFFSET = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}:[0-9]{2})$")
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}:[0-9]{2})\z")
 # Standard base64 alphabet with at most two '=' at the end; the length
 # (a multiple of 4) is checked separately, which keeps the pattern linear.
-BASE64_TEXT = r"^[A-Za-z0-9+/]*={0,2}$"
+BASE64_TEXT = r"^[A-Za-z0-9+/]*={0,2}\z"
 
 
 def _col(c) -> Column:

@@ -67,17 +67,19 @@ def demand_forecast(lines: DataFrame, headers: DataFrame, horizon: int = 14,
     """Daily unit-sales forecast per company and product for ``horizon`` days.
 
     Weekday-seasonal average: the forecast for a future day is the mean of
-    the units sold on the same weekday over the last ``weeks`` weeks before
+    the units sold on the same weekday over the last ``weeks`` weeks, or those since its first sale, before
     the company's last sales day (days without sales count as zero). Only
     products sold in that window get a forecast.
     """
     live = live_lines(lines, headers)
-    last = live.groupBy("tenant", "idempresa").agg(F.max("data").alias("last_day"))
+    last = live.groupBy("tenant", "idempresa").agg(
+        F.max("data").alias("last_day"),
+        F.least(F.lit(weeks), F.ceil((F.date_diff(F.max("data"), F.min("data")) + 1) / 7)).alias("seen"))
     recent = (live.join(last, ["tenant", "idempresa"])
               .where(F.col("data") > F.date_sub("last_day", 7 * weeks)))
     per_weekday = (recent.groupBy("tenant", "idempresa", "codproduto",
                                   F.dayofweek("data").alias("dow"))
-                   .agg((F.sum("qtd") / weeks).cast("decimal(25,4)").alias("forecast_units")))
+                   .agg((F.sum("qtd") / F.max("seen")).cast("decimal(25,4)").alias("forecast_units")))
     future = last.select("tenant", "idempresa", F.explode(F.sequence(
         F.date_add("last_day", 1), F.date_add("last_day", horizon))).alias("day"))
     future = future.withColumn("dow", F.dayofweek("day"))

@@ -32,12 +32,15 @@ from razao.functions.values import (
 _PROLOG = (r"^\x{FEFF}?(?:\s++|<\?[\s\S]*?\?>|<!--[\s\S]*?-->"
            r"|<!DOCTYPE[^>\[]*+(?:\[[\s\S]*?\])?\s*+>)*+")
 # Local name of the document element; any namespace prefix is dropped.
-ROOT_NAME = _PROLOG + r"<(?:[A-Za-z_][\w.\-]*+:)?([A-Za-z_][\w.\-]*+)"
+ROOT_NAME = _PROLOG + r"<(?:[\p{L}_][\p{L}\p{M}\p{N}_.\-]*+:)?([\p{L}_][\p{L}\p{M}\p{N}_.\-]*+)"
 # What may follow the root's end tag: white space, comments, processing instructions.
-_TRAILER = r"(?:\s++|<!--[\s\S]*?-->|<\?[\s\S]*?\?>)*+$"
+_TRAILER = r"(?:\s++|<!--[\s\S]*?-->|<\?[\s\S]*?\?>)*+\z"
 # Local name of the last closing tag, when only a trailer follows it.
-LAST_CLOSING_NAME = r"</(?:[A-Za-z_][\w.\-]*+:)?([A-Za-z_][\w.\-]*+)\s*+>" + _TRAILER
+LAST_CLOSING_NAME = r"</(?:[\p{L}_][\p{L}\p{M}\p{N}_.\-]*+:)?([\p{L}_][\p{L}\p{M}\p{N}_.\-]*+)\s*+>" + _TRAILER
 SELF_CLOSED_END = r"/>" + _TRAILER
+# Start of a closing tag, before its name. No receipt element holds another of its own name,
+# so a root that closes twice means two documents in one payload.
+CLOSING_TAG = r"</(?:[^\s:>]+:)?"
 
 SALE_KINDS = ("sale_wrapped", "sale_bare")
 FACT_COLUMNS = ["kind", "inf", "prot", "inut", "doc_reason"]
@@ -67,8 +70,8 @@ def parse_documents(decoded: DataFrame) -> DataFrame:
     """Add ``doc`` (the parsed tree), ``root`` and ``malformed`` for rows with ``xml``.
 
     ``malformed`` is true when the text is not one well-formed document:
-    the parser flags it, no root element starts after the prolog, or
-    something other than white space, comments or processing instructions
+    the parser flags it, no root element starts after the prolog, the root
+    closes more than once, or something other than white space, comments or processing instructions
     follows the root's end tag. ``root`` is the root's local name (namespace
     prefix dropped, case kept), null when malformed.
     """
@@ -81,7 +84,8 @@ def parse_documents(decoded: DataFrame) -> DataFrame:
         _barrier(tags, "_tags"))
     t = F.col("_tags")
     opened = t["open"] != F.lit("")
-    closed = (opened & (t["close"] == t["open"])) | (opened & t["self_closed"])
+    once = F.regexp_count(x, F.concat(F.lit(CLOSING_TAG), t["open"], F.lit(r"\s*>"))) == 1
+    closed = (opened & (t["close"] == t["open"]) & once) | (opened & t["self_closed"])
     malformed = F.col("doc._corrupt_record").isNotNull() | ~opened | ~closed
     return (parsed
             .withColumn("malformed", F.when(x.isNotNull(), malformed))

@@ -172,15 +172,14 @@ def tax_reconciliation(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """Document tax totals against catalog-computed line taxes, per live sale with lines."""
     both = F.col("vlrpis").isNotNull() & F.col("vlrcofins").isNotNull()
     per_sale = lines.groupBy(*SALE_KEY).agg(
-        F.sum("vlricms").cast("decimal(38,8)").alias("line_icms"),
-        F.sum(F.when(both, F.col("vlrpis") + F.col("vlrcofins"))).cast("decimal(38,8)")
-        .alias("line_federal"))
+        F.sum("vlricms").alias("line_icms"),
+        F.sum(F.when(both, F.col("vlrpis") + F.col("vlrcofins"))).alias("line_federal"))
     out = (live_headers(headers).select(*SALE_KEY, "estadual", "federal")
            .join(per_sale, SALE_KEY, "inner"))
     return out.select(
-        *SALE_KEY, "estadual", "line_icms",
+        *SALE_KEY, "estadual", F.col("line_icms").cast("decimal(38,8)"),
         (F.col("estadual") - F.col("line_icms")).cast("decimal(38,8)").alias("icms_diff"),
-        "federal", "line_federal",
+        "federal", F.col("line_federal").cast("decimal(38,8)"),
         (F.col("federal") - F.col("line_federal")).cast("decimal(38,8)").alias("federal_diff"))
 
 
@@ -250,23 +249,29 @@ def number_gaps(headers: DataFrame) -> DataFrame:
 
 # ----------------------------------------------------------- ledger audit
 
-def ledger_integrity_audit(headers: DataFrame, lines: DataFrame, payments: DataFrame,
-                           archive: DataFrame) -> DataFrame:
-    """Violations of the ledger's referential rules, one row per rule (all five)."""
-    keys = headers.select(*SALE_KEY)
+def ledger_integrity_audit(tables: dict[str, DataFrame]) -> DataFrame:
+    """Violations of a stored ledger's referential rules, one row per rule (all five).
+
+    Takes the tables as stored, which are tied together by the sale id, so that
+    rows whose header is missing are seen.
+    """
+    sale = ["tenant", "idvenda"]
+    headers = tables["venda"].withColumnRenamed("id", "idvenda")
 
     def count_rows(df: DataFrame, rule: str) -> DataFrame:
         return df.agg(F.count(F.lit(1)).alias("violations")).select(
             F.lit(rule).alias("rule"), "violations")
 
+    def without(df: DataFrame, other: DataFrame) -> DataFrame:
+        return df.select(*sale).join(other.select(*sale), sale, "left_anti")
+
     rules = [
-        count_rows(lines.join(keys, SALE_KEY, "left_anti"), "line_without_header"),
-        count_rows(payments.join(keys, SALE_KEY, "left_anti"), "payment_without_header"),
-        count_rows(archive.join(keys, SALE_KEY, "left_anti"), "archive_without_header"),
-        count_rows(keys.join(archive.select(*SALE_KEY), SALE_KEY, "left_anti"),
-                   "header_without_archive"),
-        count_rows(headers.where(F.col("cancelado")).select(*SALE_KEY)
-                   .join(payments.select(*SALE_KEY), SALE_KEY, "left_semi"),
+        count_rows(without(tables["vendamov"], headers), "line_without_header"),
+        count_rows(without(tables["vendarec"], headers), "payment_without_header"),
+        count_rows(without(tables["vendaxml"], headers), "archive_without_header"),
+        count_rows(without(headers, tables["vendaxml"]), "header_without_archive"),
+        count_rows(headers.where("cancelado").select(*sale)
+                   .join(tables["vendarec"].select(*sale), sale, "left_semi"),
                    "cancelled_with_payments"),
     ]
     out = rules[0]

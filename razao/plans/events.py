@@ -28,9 +28,10 @@ LEFT JOIN produtoimp i ON i.tenant = p.tenant AND i.idproduto = p.id
 """
 
 
-def _gated(spark: SparkSession, data_dir: str) -> tuple[Inputs, DataFrame]:
+def _gated(spark: SparkSession, data_dir: str, payload: bool = False) -> tuple[Inputs, DataFrame]:
+    """Inputs and gated documents; the raw payload is staged only for jobs that return it."""
     inputs = load_inputs(spark, data_dir)
-    return inputs, gate(inputs)
+    return inputs, gate(inputs, payload=payload)
 
 
 def gate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +42,7 @@ def gate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined routed envelopes with their reason and payload as landed."""
-    _, gated = _gated(spark, data_dir)
+    _, gated = _gated(spark, data_dir, payload=True)
     return gt.rejected_documents(gated)
 
 
@@ -134,13 +135,13 @@ def sale_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sale_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """One archive event per accepted sale."""
-    _, gated = _gated(spark, data_dir)
+    _, gated = _gated(spark, data_dir, payload=True)
     return ev.sale_archive(gated).dropDuplicates(ROUTED)
 
 
 def void_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """One archive event per accepted void."""
-    _, gated = _gated(spark, data_dir)
+    _, gated = _gated(spark, data_dir, payload=True)
     return ev.void_archive(gated).dropDuplicates(ROUTED)
 
 

@@ -35,7 +35,7 @@ from razao.operators import gate as gt
 from razao.operators import merge as mg
 from razao.operators.routing import company_routes
 from razao.session import checkpoint_root
-from razao.sources.ledger_store import Ledger, read_ledger, write_ledger, write_table
+from razao.sources.ledger_store import Ledger, path_exists, read_ledger, write_ledger, write_table
 from razao.sources.tables import Inputs
 
 # Columns of a gated document kept for the event builders.
@@ -64,7 +64,7 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 
 def gate(inputs: Inputs, stage: Callable[[DataFrame], DataFrame] = checkpointed,
-         payload: bool = True) -> DataFrame:
+         payload: bool = True, fingerprint: bool = False) -> DataFrame:
     """Routed, parsed and gated documents (``reason`` null means accepted).
 
     ``stage`` materialises the parsed documents once (a checkpoint, or a
@@ -72,9 +72,13 @@ def gate(inputs: Inputs, stage: Callable[[DataFrame], DataFrame] = checkpointed,
     read that instead of parsing the feed again. With ``payload=False`` the
     raw base64 payload is dropped before staging (``nfce`` is null), for
     callers that never read it: the staged copy then holds parsed fields only.
+    ``fingerprint`` puts the payload's hash in its place, for callers that
+    only compare payloads.
     """
     routed = gt.routed_documents(inputs.envelopes, routes_of(inputs))
-    if not payload:
+    if fingerprint:
+        routed = routed.withColumn("nfce", F.sha2("nfce", 256))
+    elif not payload:
         routed = routed.withColumn("nfce", F.lit(None).cast("string"))
     routed = stage(routed)
     return gt.apply_gate(routed, inputs.produto, inputs.produtoimp, stage).select(*STAGED_COLUMNS)
@@ -104,14 +108,15 @@ def fold_ledger(events: LedgerEvents, state: Ledger | None = None,
         archive=mg.merge_archive(events.archive, state.archive if state else None, cluster))
 
 
-def ledger_of(inputs: Inputs, payload: bool = True) -> Ledger:
+def ledger_of(inputs: Inputs, payload: bool = True, cluster: bool = False) -> Ledger:
     """The final ledger of all envelopes from empty state, without writing it.
 
     With ``payload=False`` the archive's ``nfxml`` is left null, which spares
-    reports that never read the raw documents from staging them.
+    reports that never read the raw documents from staging them. ``cluster``
+    is for a ledger about to be written.
     """
     gated = gate(inputs, payload=payload)
-    return fold_ledger(ledger_events(gated, inputs.produto, inputs.produtoimp))
+    return fold_ledger(ledger_events(gated, inputs.produto, inputs.produtoimp), cluster=cluster)
 
 
 @dataclass
@@ -127,7 +132,7 @@ class RunResult:
 def write_run(spark: SparkSession, routed: DataFrame, inputs: Inputs, out_dir: str,
               state_dir: str | None = None) -> RunResult:
     """Stage parsed documents, fold and write the ledger, then rejects, then acknowledgements."""
-    staged = write_table(routed, os.path.join(out_dir, "documents"), partition_by="tenant")
+    staged = write_table(routed, os.path.join(out_dir, "documents"))
     gated = gt.apply_gate(
         staged, inputs.produto, inputs.produtoimp,
         lambda hits: write_table(hits, os.path.join(out_dir, "ambiguous_documents"))
@@ -158,19 +163,23 @@ def run_sync(spark: SparkSession, inputs: Inputs, out_dir: str,
 
 
 def sync_company(spark: SparkSession, inputs: Inputs, tenant: str, serial: str,
-                 out_dir: str) -> RunResult:
+                 out_dir: str, state_dir: str | None = None) -> RunResult:
     """On-demand run for the company of one terminal (``tenant``, ``serial``).
 
     When the terminal is an NFC-e terminal of an eligible company that
     resolves to a feed id, only that company's envelopes are processed,
-    exactly as the full run would; otherwise the written tables are empty.
-    Only that company's rows are written, so other companies' stored rows are
-    untouched.
+    exactly as the full run would. With ``state_dir``, the ledger stored there
+    is read as state, and ``out_dir`` gets a new snapshot of it in which only
+    that company's rows change. Without it, the new ledger holds that company
+    alone. Refuses an ``out_dir`` that already holds a ledger, since writing
+    there would replace other companies of the tenant.
     """
+    if path_exists(spark, os.path.join(out_dir, "ledger")):
+        raise ValueError(f"{out_dir} already holds a ledger; pass it as state and write to a new folder")
     terminal = (inputs.configcaixa
                 .where((F.col("tenant") == F.lit(tenant)) & (F.col("serial") == F.lit(serial))
                        & (F.col("equipamento") == 3))
                 .select("tenant", "idempresa").distinct())
     routes = routes_of(inputs).join(terminal, ["tenant", "idempresa"], "left_semi")
     routed = gt.routed_documents(inputs.envelopes, routes)
-    return write_run(spark, routed, inputs, out_dir)
+    return write_run(spark, routed, inputs, out_dir, state_dir)

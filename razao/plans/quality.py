@@ -21,9 +21,9 @@ from razao.sources.tables import load_inputs
 ROUTED = ["seq", "tenant", "idempresa"]
 
 
-def _gated(spark: SparkSession, data_dir: str):
+def _gated(spark: SparkSession, data_dir: str, fingerprint: bool = False):
     inputs = load_inputs(spark, data_dir)
-    return inputs, gate(inputs)
+    return inputs, gate(inputs, payload=False, fingerprint=fingerprint)
 
 
 def _accepted_sales(gated: DataFrame) -> DataFrame:
@@ -124,7 +124,7 @@ def resend_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     fingerprint of their sorted contents; a sale key then only counts
     distinct fingerprints, so no list is ever gathered across events.
     """
-    _, gated = _gated(spark, data_dir)
+    _, gated = _gated(spark, data_dir, fingerprint=True)
     inf = F.col("inf")
     det = inf["det"]
     single = F.size(det) == 1

@@ -9,6 +9,8 @@ under the session's checkpoint root and read the written ledger back.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -60,7 +62,7 @@ def receipts_to_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_ledger_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the four ledger tables per tenant and count the rows read back."""
     path = work_dir(spark, "write_ledger")
-    write_ledger(_ledger(spark, data_dir), path)
+    write_ledger(ledger_of(load_inputs(spark, data_dir), cluster=True), path)
     tables = read_ledger_tables(spark, path)
     counts = [tables[name].groupBy("tenant").agg(F.count(F.lit(1)).alias("rows"))
               .select("tenant", F.lit(name).alias("table_name"), "rows")
@@ -73,11 +75,9 @@ def write_ledger_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Referential rules of the written ledger, one row per rule with its violations."""
-    result = run_sync(spark, load_inputs(spark, data_dir),
-                      work_dir(spark, "ledger_integrity_audit"))
-    ledger = result.ledger
-    return rp.ledger_integrity_audit(ledger.headers, ledger.lines, ledger.payments,
-                                     ledger.archive)
+    out_dir = work_dir(spark, "ledger_integrity_audit")
+    run_sync(spark, load_inputs(spark, data_dir), out_dir)
+    return rp.ledger_integrity_audit(read_ledger_tables(spark, os.path.join(out_dir, "ledger")))
 
 
 # ------------------------------------------------------------------- reports

@@ -72,6 +72,7 @@ XML_OPTIONS = {
     "columnNameOfCorruptRecord": "_corrupt_record",
     "attributePrefix": "_",
     "ignoreNamespace": "true",
+    "ignoreSurroundingSpaces": "false",
 }
 
 # ------------------------------------------------------------------ ledger

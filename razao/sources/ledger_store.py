@@ -145,6 +145,12 @@ def read_ledger(spark: SparkSession, path: str) -> Ledger:
     return Ledger(headers, lines, payments, archive)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any store that Spark reads."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return the written table, read back.
 

@@ -45,20 +45,6 @@ class Inputs:
                       self.produto, self.produtoimp, envelopes, self.ack_log)
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer partitions than the cluster has cores.
-
-    Parsing receipts is CPU-bound. A small envelope file may hold only a
-    few row groups, which would leave most cores idle; on a large input the
-    file splits already outnumber the cores and the frame is returned as is,
-    so the payloads are never shuffled there.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
 MASTER_TABLES = ["tenants", "empresa", "configcaixa", "company_directory", "produto",
                  "produtoimp", "ack_log"]
 
@@ -72,7 +58,6 @@ def load_masters(spark: SparkSession, data_dir: str, envelopes: DataFrame) -> In
 def load_inputs(spark: SparkSession, data_dir: str) -> Inputs:
     """All eight tables of a data folder, with declared schemas."""
     tables = {name: read_table(spark, data_dir, name) for name in schemas.INPUT_TABLES}
-    tables["envelopes"] = spread_small_scan(tables["envelopes"])
     return Inputs(**tables)
 
 

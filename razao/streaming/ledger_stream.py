@@ -272,8 +272,15 @@ def stream_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def stream_acks(spark: SparkSession, out_dir: str) -> DataFrame:
-    """All acknowledgements listed so far."""
-    return LedgerStore(out_dir).read(spark, "acks", schemas.ACKS).drop("batch_id").distinct()
+    """Envelopes to confirm so far: stored, and rejected in no batch.
+
+    An id can be delivered twice with different outcomes. It is left out
+    then, as in a batch run, however the deliveries fall into batches.
+    """
+    store = LedgerStore(out_dir)
+    rejected = store.read(spark, "rejects", REJECT_ROWS).select("feed", "envelope_id")
+    return (store.read(spark, "acks", schemas.ACKS).drop("batch_id").distinct()
+            .join(rejected, ["feed", "envelope_id"], "left_anti"))
 
 
 def stream_daily_totals(spark: SparkSession, out_dir: str) -> DataFrame:

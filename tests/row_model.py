@@ -59,7 +59,7 @@ def text(elem, name):
     c = child(elem, name)
     if c is None:
         return None
-    return (c.text or "").strip()
+    return c.text or ""
 
 
 def attr(elem, name):
