@@ -9,7 +9,8 @@
     ``--once`` processes what has landed and stops.
 ``report NAME DATA [--out PATH]``
     Run one report job of ``razao.plans`` (e.g. ``daily_sales_by_company``)
-    and show it, or write it as Parquet to ``PATH``.
+    and show it, or write it as Parquet to ``PATH``. For ledger reports,
+    ``DATA`` may also be a stored ledger, which is read without parsing the feed.
 """
 
 from __future__ import annotations

@@ -36,10 +36,8 @@ def empty_frame(spark, ddl: str) -> DataFrame:
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast hint for ``df`` only after proving it has at most ``max_rows`` rows.
 
-    Meant for dimensions derived from master tables (routes, catalogs). The
-    count stops at ``max_rows + 1``. Beyond the bound the frame is returned
-    unhinted and the join shuffles.
+    Meant for dimensions derived from master tables (routes, catalogs). Beyond
+    the bound the frame is returned unhinted and the join shuffles.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if df.count() <= max_rows else df
 

@@ -42,6 +42,9 @@ SELF_CLOSED_END = r"/>" + _TRAILER
 # so a root that closes twice means two documents in one payload.
 CLOSING_TAG = r"</(?:[^\s:>]+:)?"
 
+# Root element of an event on an earlier receipt, and the event type that cancels one.
+EVENT_ROOT, CANCELLATION = "procEventoNFe", "110111"
+
 SALE_KINDS = ("sale_wrapped", "sale_bare")
 FACT_COLUMNS = ["kind", "inf", "prot", "inut", "doc_reason"]
 
@@ -198,3 +201,17 @@ def read_documents(envelopes: DataFrame) -> DataFrame:
     keep = [c for c in envelopes.columns if c not in FACT_COLUMNS]
     return (docs.select(*keep, _barrier(facts, "_facts"))
             .select(*keep, *[F.col("_facts")[c].alias(c) for c in FACT_COLUMNS]))
+
+
+def cancellation_events(routed: DataFrame) -> DataFrame:
+    """Receipts that routed events cancel: ``tenant, idempresa, chave, feed, envelope_id, polled_at``.
+
+    Only documents that mention the event's root element are parsed.
+    """
+    decoded = decode_payloads(routed).where(F.col("xml").contains(EVENT_ROOT))
+    details = F.explode(F.flatten("doc.evento.infEvento")).alias("event")
+    return (parse_documents(decoded).where(F.col("root") == EVENT_ROOT)
+            .select("tenant", "idempresa", "feed", "envelope_id", "polled_at", details)
+            .where((F.col("event.tpEvento") == CANCELLATION) & (F.col("event.chNFe") != ""))
+            .select("tenant", "idempresa", F.col("event.chNFe").alias("chave"), "feed", "envelope_id",
+                    "polled_at"))

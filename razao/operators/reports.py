@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from razao.functions.frames import conform
 from razao.functions.values import month_start
 from razao.schemas import SALE_KEY
+from razao.sources.ledger_store import Ledger
 
 SERIES = ["tenant", "idempresa", "caixa"]
 
@@ -328,3 +329,44 @@ def rank_pairs(pair_counts: DataFrame, k: int) -> DataFrame:
     return (pair_counts.withColumn("rank", F.row_number().over(w))
             .where(F.col("rank") <= k)
             .select("tenant", F.col("rank").cast("int"), "code_a", "code_b", "sales"))
+
+
+def company_statement(ledger: Ledger) -> DataFrame:
+    """Per company and month: sales, cancellations, cost, taxes and takings of live sales.
+
+    Lines and payments are summed per sale first, so that a sale with several
+    of either counts once in the header's amounts. A month is that of the header.
+    """
+    lines = ledger.lines.groupBy(*SALE_KEY).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(F.col("compra") * F.col("qtd")).alias("cost"),
+        F.sum("vlricms").alias("icms"))
+    paid = ledger.payments.groupBy(*SALE_KEY).agg(
+        *(F.sum(F.when(F.col("idfinalizadora") == number, F.col("valor"))).alias(name)
+          for number, name in ((1, "cash"), (2, "card"))))
+    contingency = ledger.archive.where(F.col("status") == "9").select(
+        *SALE_KEY, F.lit(1).alias("contingency"))
+    sales = ledger.headers.select(*SALE_KEY, "cancelado", "valor", "desconto",
+                                  F.trunc(F.to_date("data"), "month").alias("month"))
+    for part in (lines, paid, contingency):
+        sales = sales.join(part, SALE_KEY, "left")
+    live = ~F.col("cancelado")
+
+    def total(column: str, kind: str) -> Column:
+        return F.coalesce(F.sum(F.when(live, F.col(column))), F.lit(0)).cast(kind).alias(column)
+
+    return sales.groupBy("tenant", "idempresa", "month").agg(
+        F.count_if(live).alias("sales"), F.count_if("cancelado").alias("cancelled"),
+        total("valor", "decimal(25,2)"), total("desconto", "decimal(25,2)"), total("lines", "bigint"),
+        total("cost", "decimal(38,6)"), total("icms", "decimal(38,8)"), total("cash", "decimal(25,2)"),
+        total("card", "decimal(25,2)"), total("contingency", "bigint"))
+
+
+def unapplied_cancellations(headers: DataFrame, archive: DataFrame, events: DataFrame) -> DataFrame:
+    """Live sales whose archived access key a cancellation event of the same company names."""
+    cancelled = events.groupBy("tenant", "idempresa", "chave").agg(
+        F.count_distinct(F.struct("feed", "envelope_id")).alias("events"),
+        F.min("polled_at").alias("first_polled"))
+    return (live_headers(headers).select(*SALE_KEY, "data", "valor")
+            .join(archive.select(*SALE_KEY, "chave"), SALE_KEY)
+            .join(cancelled, ["tenant", "idempresa", "chave"])
+            .select(*SALE_KEY, "data", "valor", "chave", "events", "first_polled"))

@@ -34,8 +34,9 @@ from razao.operators import events as ev
 from razao.operators import gate as gt
 from razao.operators import merge as mg
 from razao.operators.routing import company_routes
-from razao.session import checkpoint_root
+from razao.session import work_dir
 from razao.sources.ledger_store import Ledger, path_exists, read_ledger, write_ledger, write_table
+from razao.sources.feed_responses import bad_response_files, response_envelopes
 from razao.sources.tables import Inputs
 
 # Columns of a gated document kept for the event builders.
@@ -57,18 +58,19 @@ def routes_of(inputs: Inputs) -> DataFrame:
                           inputs.company_directory)
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the session's checkpoint folder and cut its lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def staged(df: DataFrame) -> DataFrame:
+    """Write ``df`` to a new folder of the checkpoint root and read it back.
+
+    That cuts the lineage, and later reads take only the columns they need.
+    """
+    return write_table(df, work_dir(df.sparkSession, "staged"))
 
 
-def gate(inputs: Inputs, stage: Callable[[DataFrame], DataFrame] = checkpointed,
+def gate(inputs: Inputs, stage: Callable[[DataFrame], DataFrame] = staged,
          payload: bool = True, fingerprint: bool = False) -> DataFrame:
     """Routed, parsed and gated documents (``reason`` null means accepted).
 
-    ``stage`` materialises the parsed documents once (a checkpoint, or a
-    written table in a batch run); the catalog check and every consumer then
+    ``stage`` writes the parsed documents once; the catalog check and every consumer then
     read that instead of parsing the feed again. With ``payload=False`` the
     raw base64 payload is dropped before staging (``nfce`` is null), for
     callers that never read it: the staged copy then holds parsed fields only.
@@ -132,9 +134,9 @@ class RunResult:
 def write_run(spark: SparkSession, routed: DataFrame, inputs: Inputs, out_dir: str,
               state_dir: str | None = None) -> RunResult:
     """Stage parsed documents, fold and write the ledger, then rejects, then acknowledgements."""
-    staged = write_table(routed, os.path.join(out_dir, "documents"))
+    documents = write_table(routed, os.path.join(out_dir, "documents"))
     gated = gt.apply_gate(
-        staged, inputs.produto, inputs.produtoimp,
+        documents, inputs.produto, inputs.produtoimp,
         lambda hits: write_table(hits, os.path.join(out_dir, "ambiguous_documents"))
     ).select(*STAGED_COLUMNS)
     state = read_ledger(spark, state_dir) if state_dir else None
@@ -162,6 +164,17 @@ def run_sync(spark: SparkSession, inputs: Inputs, out_dir: str,
     return write_run(spark, routed, inputs, out_dir, state_dir)
 
 
+def sync_responses(spark: SparkSession, masters: Inputs, landed: str, out_dir: str,
+                   state_dir: str | None = None) -> RunResult:
+    """Synchronise all companies from landed feed responses; ``masters`` gives the other tables.
+
+    Responses that are not valid JSON are listed in ``out_dir/bad_responses``
+    and don't stop the run.
+    """
+    write_table(bad_response_files(spark, landed), os.path.join(out_dir, "bad_responses"))
+    return run_sync(spark, masters.with_envelopes(response_envelopes(spark, landed)), out_dir, state_dir)
+
+
 def sync_company(spark: SparkSession, inputs: Inputs, tenant: str, serial: str,
                  out_dir: str, state_dir: str | None = None) -> RunResult:
     """On-demand run for the company of one terminal (``tenant``, ``serial``).

@@ -1,7 +1,8 @@
 """Jobs that fold the ledger and report on it.
 
-Each job computes the final ledger of all landed envelopes from empty state
-(:func:`razao.plans.ledger.ledger_of`) and derives one report. Jobs that must
+Each report job takes a data folder or a stored ledger. From a data folder it
+computes the final ledger of all landed envelopes from empty state
+(:func:`razao.plans.ledger.ledger_of`); a stored ledger is read as it is. Jobs that must
 check written tables (``receipts_to_ledger``, ``write_ledger``,
 ``ledger_integrity_audit``) run the full synchronisation into a fresh folder
 under the session's checkpoint root and read the written ledger back.
@@ -16,14 +17,27 @@ from pyspark.sql import functions as F
 
 from razao.operators import analytics as an
 from razao.operators import reports as rp
-from razao.plans.ledger import checkpointed, ledger_of, run_sync
+from razao.operators.documents import cancellation_events
+from razao.operators.routing import route_envelopes
+from razao.plans.ledger import ledger_of, routes_of, run_sync, staged
 from razao.session import work_dir
-from razao.sources.ledger_store import LEDGER_TABLES, read_ledger_tables, write_ledger
+from razao.sources.ledger_store import (
+    LEDGER_TABLES,
+    path_exists,
+    read_ledger,
+    read_ledger_tables,
+    write_ledger,
+)
 from razao.sources.tables import load_inputs
 
 
 def _ledger(spark: SparkSession, data_dir: str, payload: bool = False):
-    """The folded ledger; reports read no raw documents, so by default none are staged."""
+    """The ledger stored in ``data_dir``, or else the one folded from its envelopes.
+
+    Reports read no raw documents, so by default none are staged.
+    """
+    if path_exists(spark, os.path.join(data_dir, "venda")):
+        return read_ledger(spark, data_dir)
     return ledger_of(load_inputs(spark, data_dir), payload=payload)
 
 
@@ -103,6 +117,19 @@ def authorization_status_counts(spark: SparkSession, data_dir: str) -> DataFrame
     return rp.authorization_status_counts(_ledger(spark, data_dir).archive)
 
 
+def company_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly statement of each company: sales, costs, taxes and takings."""
+    return rp.company_statement(_ledger(spark, data_dir))
+
+
+def unapplied_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live sales that the feed cancelled by an event the ledger does not apply."""
+    inputs = load_inputs(spark, data_dir)
+    led = ledger_of(inputs, payload=False)
+    events = cancellation_events(route_envelopes(inputs.envelopes, routes_of(inputs)))
+    return rp.unapplied_cancellations(led.headers, led.archive, events)
+
+
 def contingency_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipts still stored in contingency, per company."""
     return rp.contingency_backlog(_ledger(spark, data_dir).archive)
@@ -214,7 +241,7 @@ def product_pair_affinity(spark: SparkSession, data_dir: str, k: int = 20) -> Da
     """
     led = _ledger(spark, data_dir)
     items = rp.sale_products(led.lines, led.headers)
-    items = checkpointed(items)
+    items = staged(items)
     popularity = items.groupBy("tenant", "codproduto").agg(F.count(F.lit(1)).alias("n"))
     w = Window.partitionBy("tenant").orderBy(F.col("n").desc(), "codproduto")
     ranked = popularity.withColumn("r", F.row_number().over(w))
@@ -224,7 +251,7 @@ def product_pair_affinity(spark: SparkSession, data_dir: str, k: int = 20) -> Da
     while pending:
         todo = ranked.where(F.col("tenant").isin(pending))
         cands = todo.where(F.col("r") <= m)
-        top = checkpointed(rp.rank_pairs(rp.product_pair_counts(items, cands), k))
+        top = staged(rp.rank_pairs(rp.product_pair_counts(items, cands), k))
         kth = top.groupBy("tenant").agg(F.count(F.lit(1)).alias("pairs"),
                                         F.min("sales").alias("kth"))
         left_out = todo.where(F.col("r") == m + 1).select("tenant", F.col("n").alias("next_n"))

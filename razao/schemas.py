@@ -63,6 +63,7 @@ DOCUMENT = (
     "protNFe: struct<infProt: struct<cStat: string, xMotivo: string>>, "
     f"infNFe: {_INF_NFE}, "
     "retInutNFe: struct<infInut: struct<_Id: string, dhRecbto: string, nNFIni: string, serie: string>>, "
+    "evento: array<struct<infEvento: array<struct<chNFe: string, tpEvento: string>>>>, "
     "_corrupt_record: string"
     ">"
 )

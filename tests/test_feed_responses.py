@@ -6,7 +6,9 @@ import json
 import os
 from datetime import datetime, timezone
 
-from razao.sources.feed_responses import bad_response_files, read_feed_responses
+from razao.plans.ledger import sync_responses
+from razao.sources.feed_responses import bad_response_files, read_feed_responses, response_envelopes
+from tests.receipts import REMOTE, b64, inputs_for, sale
 
 
 def land(root, feed, remote_id, hour, text):
@@ -32,3 +34,38 @@ def test_responses_read_with_positions_and_bad_files_listed(spark, tmp_path):
     assert all(r[2] == hour for r in rows)
     bad = bad_response_files(spark, root).collect()
     assert [(b.feed, b.remote_id, b.hour) for b in bad] == [("treated", 8, "2026-03-02 09")]
+
+
+def test_deliveries_are_numbered_by_arrival(spark, tmp_path):
+    root = str(tmp_path / "landed")
+    # envelope ids are made up for the test
+
+    def body(*ids):
+        return json.dumps({"dados": [{"id": i} for i in ids]})
+
+    land(root, "treated", 7, "2026-03-01 14", body("c1", "c2"))
+    land(root, "authorized", 8, "2026-03-01 14", body("b1", "b2", "b3"))
+    land(root, "authorized", 7, "2026-03-01 14", body("a1", "a2"))
+    land(root, "authorized", 7, "2026-03-01 09", body("first"))
+    land(root, "authorized", 9, "2026-03-01 10", json.dumps({"dados": []}))
+    second = os.path.join(root, "feed=authorized", "remote_id=7", "hour=2026-03-01 14", "second.json")
+    with open(second, "w") as f:
+        f.write(body("a3"))
+    rows = response_envelopes(spark, root).collect()
+    assert [r.envelope_id for r in sorted(rows, key=lambda r: r.seq)] == [
+        "first", "a1", "b1", "a2", "b2", "a3", "b3", "c1", "c2"]
+    assert len({r.seq for r in rows}) == len(rows)
+    assert {r.envelope_id: r.seq for r in response_envelopes(spark, root).collect()} == {
+        r.envelope_id: r.seq for r in rows}
+
+
+def test_responses_reach_the_four_tables(spark, tmp_path):
+    receipt = b64(sale())
+    land(str(tmp_path / "landed"), "authorized", REMOTE, "2020-07-24 16", json.dumps(
+        {"dados": [{"id": "e1", "nfce": receipt}, {"id": "e1", "nfce": receipt}, {"id": "e2"}]}))
+    land(str(tmp_path / "landed"), "treated", REMOTE, "2020-07-24 16", '{"dados": [')
+    run = sync_responses(spark, inputs_for(spark, []), str(tmp_path / "landed"), str(tmp_path / "out"))
+    assert [table.count() for table in run.ledger.tables().values()] == [1, 2, 1, 1]
+    assert [(r.envelope_id, r.reason) for r in run.rejects.collect()] == [("e2", "bad_payload")]
+    assert [r.envelope_id for r in run.acks.collect()] == ["e1"]
+    assert spark.read.parquet(str(tmp_path / "out" / "bad_responses")).count() == 1
