@@ -26,6 +26,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,13 +45,64 @@ STAGED_COLUMNS = ["seq", "tenant", "idempresa", "feed", "envelope_id", "remote_i
                   "polled_at", "nfce", "kind", "inf", "prot", "inut", "reason"]
 
 
-@dataclass
 class LedgerEvents:
-    headers: DataFrame
-    lines: DataFrame
-    payments: DataFrame
-    archive: DataFrame
-    voids: DataFrame
+    """What gated documents do to each ledger table.
+
+    Events are built when first asked for, so that a report on headers never
+    joins items to the product catalog.
+    """
+
+    def __init__(self, gated: DataFrame, produto: DataFrame, produtoimp: DataFrame):
+        self.gated, self.produto, self.produtoimp = gated, produto, produtoimp
+
+    @cached_property
+    def headers(self) -> DataFrame:
+        return ev.header_events(self.gated)
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        return ev.sale_lines(ev.explode_items(self.gated), self.produto, self.produtoimp)
+
+    @cached_property
+    def payments(self) -> DataFrame:
+        return ev.sale_payments(self.gated)
+
+    @cached_property
+    def archive(self) -> DataFrame:
+        return ev.archive_events(self.gated)
+
+    @cached_property
+    def voids(self) -> DataFrame:
+        return mg.void_keys(self.headers)
+
+
+class FoldedLedger(Ledger):
+    """Events folded over an optional existing ledger; each table is planned when first asked for.
+
+    ``cluster`` range-partitions the fold by sale key, for a ledger about to
+    be written partitioned by tenant.
+    """
+
+    def __init__(self, events: LedgerEvents, state: Ledger | None = None, cluster: bool = False):
+        self.events, self.state, self.cluster = events, state, cluster
+
+    @cached_property
+    def headers(self) -> DataFrame:
+        return mg.merge_headers(self.events.headers, self.state and self.state.headers, self.cluster)
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        return mg.merge_lines(self.events.lines, self.events.voids,
+                              self.state and self.state.lines, self.cluster)
+
+    @cached_property
+    def payments(self) -> DataFrame:
+        return mg.merge_payments(self.events.payments, self.events.voids,
+                                 self.state and self.state.payments, self.cluster)
+
+    @cached_property
+    def archive(self) -> DataFrame:
+        return mg.merge_archive(self.events.archive, self.state and self.state.archive, self.cluster)
 
 
 def routes_of(inputs: Inputs) -> DataFrame:
@@ -86,30 +138,6 @@ def gate(inputs: Inputs, stage: Callable[[DataFrame], DataFrame] = staged,
     return gt.apply_gate(routed, inputs.produto, inputs.produtoimp, stage).select(*STAGED_COLUMNS)
 
 
-def ledger_events(gated: DataFrame, produto: DataFrame, produtoimp: DataFrame) -> LedgerEvents:
-    headers = ev.header_events(gated)
-    lines = ev.sale_lines(ev.explode_items(gated), produto, produtoimp)
-    payments = ev.sale_payments(gated)
-    archive = ev.archive_events(gated)
-    return LedgerEvents(headers, lines, payments, archive, mg.void_keys(headers))
-
-
-def fold_ledger(events: LedgerEvents, state: Ledger | None = None,
-                cluster: bool = False) -> Ledger:
-    """Fold events (over an optional existing ledger) into the four tables.
-
-    ``cluster`` range-partitions the fold by sale key, for a ledger about to
-    be written partitioned by tenant.
-    """
-    return Ledger(
-        headers=mg.merge_headers(events.headers, state.headers if state else None, cluster),
-        lines=mg.merge_lines(events.lines, events.voids, state.lines if state else None,
-                             cluster),
-        payments=mg.merge_payments(events.payments, events.voids,
-                                   state.payments if state else None, cluster),
-        archive=mg.merge_archive(events.archive, state.archive if state else None, cluster))
-
-
 def ledger_of(inputs: Inputs, payload: bool = True, cluster: bool = False) -> Ledger:
     """The final ledger of all envelopes from empty state, without writing it.
 
@@ -118,7 +146,7 @@ def ledger_of(inputs: Inputs, payload: bool = True, cluster: bool = False) -> Le
     is for a ledger about to be written.
     """
     gated = gate(inputs, payload=payload)
-    return fold_ledger(ledger_events(gated, inputs.produto, inputs.produtoimp), cluster=cluster)
+    return FoldedLedger(LedgerEvents(gated, inputs.produto, inputs.produtoimp), cluster=cluster)
 
 
 @dataclass
@@ -140,8 +168,7 @@ def write_run(spark: SparkSession, routed: DataFrame, inputs: Inputs, out_dir: s
         lambda hits: write_table(hits, os.path.join(out_dir, "ambiguous_documents"))
     ).select(*STAGED_COLUMNS)
     state = read_ledger(spark, state_dir) if state_dir else None
-    ledger = fold_ledger(ledger_events(gated, inputs.produto, inputs.produtoimp), state,
-                         cluster=True)
+    ledger = FoldedLedger(LedgerEvents(gated, inputs.produto, inputs.produtoimp), state, cluster=True)
     ledger_path = os.path.join(out_dir, "ledger")
     write_ledger(ledger, ledger_path)
     rejects = write_table(gt.rejected_documents(gated),

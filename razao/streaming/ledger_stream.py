@@ -46,7 +46,7 @@ from razao.functions.values import utc_hour_start
 from razao.operators import gate as gt
 from razao.operators import merge as mg
 from razao.operators import reports as rp
-from razao.plans.ledger import STAGED_COLUMNS, ledger_events, routes_of
+from razao.plans.ledger import STAGED_COLUMNS, LedgerEvents, routes_of
 from razao.schemas import SALE_KEY
 from razao.sources.ledger_store import Ledger
 from razao.sources.tables import Inputs, load_masters
@@ -92,11 +92,9 @@ class LedgerStore:
     def batch_path(self, table: str, batch_id: int) -> str:
         return self.path(table, f"batch_id={batch_id}")
 
-    def read(self, spark: SparkSession, table: str, ddl: str,
-             before: int | None = None) -> DataFrame:
-        """All batches of ``table`` (or those before ``before``), with a declared schema."""
-        df = spark.read.schema(f"{ddl}, batch_id bigint").parquet(self.path(table))
-        return df if before is None else df.where(F.col("batch_id") < before)
+    def read(self, spark: SparkSession, table: str, ddl: str) -> DataFrame:
+        """All batches of ``table``, with a declared schema."""
+        return spark.read.schema(f"{ddl}, batch_id bigint").parquet(self.path(table))
 
     def create(self, spark: SparkSession) -> None:
         """Create every table empty (as batch -1) unless it exists, so reads never fail."""
@@ -120,12 +118,14 @@ class LedgerStore:
     def events_between(self, spark: SparkSession, table: str, after: int | None,
                        upto: int | None) -> DataFrame:
         """Events of batches in ``(after, upto]``; open ends are unbounded."""
-        df = self.read(spark, table, EVENT_TABLES[table])
-        if after is not None:
-            df = df.where(F.col("batch_id") > after)
-        if upto is not None:
-            df = df.where(F.col("batch_id") <= upto)
-        return df
+        if upto is None:
+            df = self.read(spark, table, EVENT_TABLES[table])
+            return df if after is None else df.where(F.col("batch_id") > after)
+        # Naming the folders spares each micro-batch from listing all earlier ones.
+        first = 0 if after is None else after + 1
+        folders = [self.batch_path(table, n) for n in (-1, *range(first, upto + 1))]
+        return (spark.read.schema(f"{EVENT_TABLES[table]}, batch_id bigint")
+                .option("basePath", self.path(table)).parquet(*folders))
 
     def fold(self, spark: SparkSession, upto: int | None = None,
              snapshot: int | None = None, keys: DataFrame | None = None,
@@ -199,7 +199,7 @@ class LedgerStreamJob:
             lambda hits: _staged(hits, store.batch_path("ambiguous", batch_id))
         ).select(*STAGED_COLUMNS)
 
-        events = ledger_events(gated, inputs.produto, inputs.produtoimp)
+        events = LedgerEvents(gated, inputs.produto, inputs.produtoimp)
         frames = {"headers": events.headers, "lines": events.lines,
                   "payments": events.payments, "archive": events.archive}
         for name, df in frames.items():
@@ -211,10 +211,8 @@ class LedgerStreamJob:
                    .dropDuplicates(["seq", "tenant", "idempresa"]))
         _write(rejects, store.batch_path("rejects", batch_id))
 
-        acked_before = (store.read(spark, "acks", schemas.ACKS, before=batch_id)
-                        .select("feed", "envelope_id")
-                        .unionByName(inputs.ack_log.select("feed", "envelope_id")))
-        _write(gt.ack_outbox(gated, acked_before), store.batch_path("acks", batch_id))
+        # Ids delivered again are listed again; stream_acks gives each once.
+        _write(gt.ack_outbox(gated, inputs.ack_log), store.batch_path("acks", batch_id))
 
         self.write_totals_delta(spark, batch_id)
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:

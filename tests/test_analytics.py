@@ -5,10 +5,12 @@ from __future__ import annotations
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from razao import schemas
 from razao.operators import analytics as an
+from razao.operators import reports as rp
 
 TENANT = "DB-SL-TEST"
 
@@ -42,6 +44,30 @@ def test_demand_forecast_repeats_the_weekday_pattern(spark):
         assert units == (Decimal("2") if d.weekday() == 0 else Decimal("1"))
 
 
+def test_demand_forecast_of_a_short_history(spark):
+    """A company that opened two weeks ago is averaged over two weeks, and its next week comes out right."""
+    days = [date(2026, 3, 2) + timedelta(d) for d in range(14)]
+    units = {d: str(d.weekday() + 1) for d in days}
+    h = spark.createDataFrame([header(i, d) for i, d in enumerate(days)], StructType.fromDDL(schemas.HEADER_LEDGER))
+    ln = spark.createDataFrame([line(i, d, "P1", units[d]) for i, d in enumerate(days)],
+                               StructType.fromDDL(schemas.LINE_LEDGER))
+    for seen in (7, 14):
+        known = ln.where(ln.data < days[0] + timedelta(seen))
+        got = {r.day: r.forecast_units for r in an.demand_forecast(known, h, horizon=7).collect()}
+        assert got == {days[0] + timedelta(seen + d): Decimal(d + 1) for d in range(7)}
+
+
+def test_tax_differences_keep_eight_decimals(spark):
+    day = date(2026, 3, 2)
+    h = spark.createDataFrame([header(1, day)], StructType.fromDDL(schemas.HEADER_LEDGER)).withColumn(
+        "estadual", F.lit("1.00").cast("decimal(15,2)")).withColumn("federal", F.lit("2.00").cast("decimal(15,2)"))
+    ln = spark.createDataFrame([line(1, day, "P1", "1")], StructType.fromDDL(schemas.LINE_LEDGER))
+    for column, value in (("vlricms", "0.03784225"), ("vlrpis", "0.00000001"), ("vlrcofins", "1.00000001")):
+        ln = ln.withColumn(column, F.lit(value).cast(ln.schema[column].dataType))
+    row = rp.tax_reconciliation(h, ln).first()
+    assert (row.icms_diff, row.federal_diff) == (Decimal("0.96215775"), Decimal("0.99999998"))
+
+
 def test_anomaly_scores_flag_the_odd_day(spark):
     start = date(2026, 3, 1)
     heads = []

@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from razao.operators import reports as rp
-from razao.plans.ledger import ledger_of
+from razao.operators.gate import ack_outbox, rejected_documents
+from razao.plans.ledger import gate, ledger_of
 from razao.sources.tables import load_inputs, read_table
 from razao.streaming import ledger_stream as ls
 from tests.conftest import data_dir
+from tests.receipts import inputs_for, sale, void
 
 
 def land(spark, folder, landing, lo, hi, name):
@@ -96,3 +98,22 @@ def test_compaction_keeps_ledger_and_totals(spark, folder, batch, tmp_path):
     assert rows(led.payments) == batch["payments"]
     assert rows(led.archive) == batch["archive"]
     assert rows(ls.stream_daily_totals(spark, out)) == batch["daily"]
+
+
+@pytest.mark.parametrize("cuts", [[0, 5], [0, 1, 5], [0, 2, 3, 5]])
+def test_rejects_and_acknowledgements_do_not_depend_on_the_split(spark, tmp_path, cuts):
+    inputs = inputs_for(spark, ["<broken", sale(), sale(nnf="618"), sale(nnf="618"), void(nini="617")])
+    # Deliveries 1 and 2 share an id and only the second is accepted; 3 and 4 share one and both are.
+    inputs = inputs.with_envelopes(inputs.envelopes.withColumn("envelope_id", F.element_at(
+        F.array(*map(F.lit, ["a", "a", "b", "b", "c"])), F.col("seq").cast("int"))))
+    job = ls.LedgerStreamJob("", str(tmp_path / "out"), compact_every=2)
+    job.masters = lambda session, batch: inputs.with_envelopes(batch)
+    job.store.create(spark)
+    for number, (low, high) in enumerate(zip(cuts, cuts[1:])):
+        job(inputs.envelopes.where((F.col("seq") > low) & (F.col("seq") <= high)), number)
+    gated = gate(inputs)
+    acks = rows(ls.stream_acks(spark, job.store.root))
+    assert acks == rows(ack_outbox(gated, inputs.ack_log)) == [("authorized", "b"), ("authorized", "c")]
+    wanted = rejected_documents(gated)
+    assert rows(ls.stream_rejects(spark, job.store.root).select(wanted.columns)) == rows(wanted)
+    assert wanted.count() == 1
