@@ -188,23 +188,26 @@ def train(texts: pa.Array, toxic: np.ndarray) -> Tagger:
     return model
 
 
-def fit_toxicity(labelled: DataFrame) -> Tagger | None:
-    """Train on rows of ``text`` and ``toxic`` (0 or 1), other labels being left out.
+def fit_toxicity(documents: DataFrame, labels: DataFrame) -> Tagger | None:
+    """Train on ``documents`` whose id has a label ``toxic`` of 0 or 1 in ``labels``.
 
     Reads whole documents chosen by a hash of their text, up to SAMPLE_BYTES
     of either class; documents that begin alike count once. None if a class
-    is missing.
+    is missing. Labels meet the texts' lengths and hashes first, so that only
+    the short list of chosen documents is joined to texts.
     """
-    rows = labelled.filter(F.col("toxic").isin(0, 1)).select(
-        F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic")
-    ).filter(F.octet_length("text").between(1, LONGEST_SAMPLE))
-    sizes = {r.toxic: r.bytes for r in rows.groupBy("toxic").agg(F.sum(F.octet_length("text")).alias("bytes"))
-             .collect()}
+    texts = documents.select("doc_id", "text", F.xxhash64("text").alias("hash"))
+    known = labels.filter(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    rows = texts.select("doc_id", "hash", F.octet_length("text").alias("bytes")).filter(
+        F.col("bytes").between(1, LONGEST_SAMPLE)).join(known, "doc_id")
+    sizes = {r.toxic: r.bytes for r in rows.groupBy("toxic").agg(F.sum("bytes").alias("bytes")).collect()}
     if len(sizes) < 2:
         return None
-    chance = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
-    sample = rows.filter(chance < F.when(F.col("toxic") == 1, SAMPLE_BYTES / sizes[1]).otherwise(
-        SAMPLE_BYTES / sizes[0])).groupBy(F.substring("text", 1, 60).alias("head")).agg(
+    chance = F.pmod("hash", F.lit(1 << 30)) / (1 << 30)
+    chosen = rows.filter(chance < F.when(F.col("toxic") == 1, SAMPLE_BYTES / sizes[1]).otherwise(
+        SAMPLE_BYTES / sizes[0])).select("doc_id", "hash", "toxic").distinct()
+    sample = texts.join(F.broadcast(chosen), ["doc_id", "hash"]).groupBy(
+        F.substring("text", 1, 60).alias("head")).agg(
         F.min(F.struct("text", "toxic")).alias("row")).select("row.*").orderBy("text").toArrow()
     toxic = sample.column("toxic").to_numpy()
     return train(sample.column("text").combine_chunks(), toxic) if len(set(toxic)) == 2 else None
@@ -262,8 +265,7 @@ def held_out(parts: int):
 
 def toxicity_model(documents: DataFrame, labels: DataFrame) -> Tagger | None:
     """Learn from the labelled documents that are not held out."""
-    return fit_toxicity(documents.select("doc_id", "text").join(
-        labels.filter(~held_out(5)).select("doc_id", "toxic"), "doc_id"))
+    return fit_toxicity(documents, labels.filter(~held_out(5)))
 
 
 def drop_toxic(documents: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
