@@ -36,11 +36,16 @@ def domain_posteriors(documents: DataFrame, labelled: DataFrame, domains: list[s
     """
     texts = whole_texts(documents)
     number = F.array_position(F.array(*map(F.lit, domains)), F.col("domain")) - 1
-    known = texts.join(labelled.filter(F.col("domain").isin(domains)).select("doc_id", "domain"), "doc_id")
+    hashed = texts.select("doc_id", "text", F.xxhash64("text").alias("hash"))
+    # Labels meet short hashes first: only the chosen documents are joined to texts, and of equal texts one.
+    known = hashed.select("doc_id", "hash").join(
+        labelled.filter(F.col("domain").isin(domains)).select("doc_id", "domain"), "doc_id").groupBy("hash").agg(
+        F.min(F.struct("doc_id", "domain")).alias("row")).select("hash", "row.*")
     total = known.count()
-    chance = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
-    sample = _word_counts(known.filter(chance < LABELLED_SAMPLE / max(total, 1))).select(
-        "features", number.cast("double").alias("label"))
+    chance = F.pmod("hash", F.lit(1 << 30)) / (1 << 30)
+    chosen = known.filter(chance < LABELLED_SAMPLE / max(total, 1))
+    sample = stage(_word_counts(hashed.join(F.broadcast(chosen), ["doc_id", "hash"])).select(
+        "features", number.cast("double").alias("label")), "labelled-sample")
     n_words = F.size("words").cast("long").alias("n_tokens")
     if sample.select("label").distinct().count() < 2:
         return _word_counts(texts).select("doc_id", n_words, F.array(
@@ -68,11 +73,11 @@ def mixing_rates(documents: DataFrame, labelled: DataFrame, targets: dict[str, f
     Returns ``doc_id, n_tokens, posterior, rate``. A document of rate 2 is to
     be read twice, one of rate 0.5 every other time. Starting from rate 1,
     projected gradient steps reduce the squared distance between the domains'
-    totals and their ``targets`` (positive shares of all tokens), weighted so that small domains converge as fast as large ones. A round is
-    one aggregate over documents; only domain sums reach the driver. Rates stay
-    at ``least_rate`` or above; the whole grows by as much as the targets then
-    ask for.
-    Empty texts have no tokens and a rate like others of their posterior.
+    totals and their ``targets`` (positive shares of all tokens), weighted so
+    that small domains converge as fast as large ones. A round is one aggregate
+    over documents; only domain sums reach the driver. Rates stay at
+    ``least_rate`` or above; the whole grows by as much as the targets then ask
+    for. Empty texts have no tokens and a rate like others of their posterior.
     """
     domains = list(targets)
     share = np.array([targets[d] for d in domains], float)
