@@ -30,9 +30,9 @@ def domain_posteriors(documents: DataFrame, labelled: DataFrame, domains: list[s
     """Each document's token count and the probabilities of its domains.
 
     ``labelled`` holds ``doc_id, domain`` of known documents. A classifier on
-    word counts learns from them and judges every whole text. Domains without
-    labelled documents get probability 0; with fewer than two labelled
-    domains, all are equally likely.
+    word counts learns from them, from equal texts once, and judges every whole
+    text. Domains without labelled documents get probability 0; with fewer than
+    two labelled domains, all are equally likely.
     """
     texts = whole_texts(documents)
     number = F.array_position(F.array(*map(F.lit, domains)), F.col("domain")) - 1

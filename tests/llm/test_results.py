@@ -215,3 +215,14 @@ def test_mixing_reaches_its_targets(spark, folder):
         reached = weight @ np.stack(rates.posterior) / weight.sum()
         assert np.allclose(reached, list(targets.values()), atol=2e-3)
         assert rates.rate.min() >= least
+
+
+def test_mixing_judges_documents_with_many_copies(spark):
+    rows = [(i, "the cat and the dog") for i in range(60)]
+    rows += [(100 + i, f"der hund und die katze {i}") for i in range(20)]
+    rows += [(200 + i, f"the bird and the fish {i}") for i in range(20)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    labelled = documents.select("doc_id", F.when(F.col("text").startswith("der"), "de").otherwise("en").alias("domain"))
+    judged = source_mixing.domain_posteriors(documents, labelled, ["en", "de"]).toPandas()
+    assert sorted(judged.doc_id) == sorted(i for i, _ in rows)
+    assert all((p[1] > 0.5) == (100 <= i < 200) for i, p in zip(judged.doc_id, judged.posterior))
