@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from razao.llm.components import connected_components
@@ -18,7 +18,9 @@ SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 32, 4        # a pair at similarity 0.85 misses every band once in 10**10
 KEPT_BITS = 2                   # of each minimum
 SIGNATURE_LONGS = BANDS * BAND_ROWS * KEPT_BITS // 64
-FAMILY_SIMILARITY = 0.5         # estimate from which documents are compared in full
+ESTIMATE_MARGIN = 0.3           # how far an estimate may lie below the least similarity: 7 standard deviations
+BUCKET_DOCUMENTS = 10_000       # of one band bucket compared in one task at a time, twice over
+BIN_ROWS = 50_000               # of smaller buckets compared in one task, on average
 BLOCK_DOCUMENTS = 2_000         # documents compared in one task at a time, twice over
 
 _FACTORS = mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -73,40 +75,71 @@ def signatures(documents: DataFrame) -> DataFrame:
                                       "bands array<long>, signature array<long>")
 
 
-def estimated_similarity(a: str, b: str) -> Column:
-    """Jaccard estimate from two packed signatures, corrected for minima whose low bits agree by chance."""
-    low = sum(1 << i for i in range(0, 64, KEPT_BITS)) - (1 << 64 if KEPT_BITS == 1 else 0)
-    differing = F.lit(0)
-    for i in range(SIGNATURE_LONGS):
-        bits = F.col(a)[i].bitwiseXOR(F.col(b)[i])
-        fold = bits
-        for step in range(1, KEPT_BITS):
-            fold = fold.bitwiseOR(F.shiftrightunsigned(bits, step))
-        differing = differing + F.bit_count(fold.bitwiseAND(F.lit(low)))
+def estimated_similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Jaccard estimates from rows of packed signatures, corrected for minima whose low bits agree by chance."""
+    bits = a.view(np.uint64) ^ b.view(np.uint64)
+    fold = bits.copy()
+    for step in range(1, KEPT_BITS):
+        fold |= bits >> np.uint64(step)
+    low = np.uint64(sum(1 << i for i in range(0, 64, KEPT_BITS)))
+    differing = np.bitwise_count(fold & low).sum(axis=-1, dtype=np.int64)
     chance = 0.5 ** KEPT_BITS
-    return (1 - differing / F.lit(BANDS * BAND_ROWS) - chance) / (1 - chance)
-
-
-def candidate_pairs(signed: DataFrame) -> DataFrame:
-    """Pairs of each document with the first and the last of every band bucket it shares.
-
-    A bucket of n documents gives at most 2n pairs. Similar documents meet in
-    about half of all bands, so their buckets tie them into one family even
-    where one bucket's ends resemble neither.
+    return (1 - differing / (BANDS * BAND_ROWS) - chance) / (1 - chance)
+
+
+def alike_in_buckets(rows: pd.DataFrame, least: float) -> pd.DataFrame:
+    """Compare all documents of each bucket by signature; returns a spanning forest of the similar pairs."""
+    rows = rows.sort_values("bucket", ignore_index=True)
+    ids, bucket = rows["doc_id"].to_numpy(), rows["bucket"].to_numpy()
+    marks = np.stack(rows["signature"].to_numpy())
+    left = np.searchsorted(bucket, bucket, "right") - np.arange(len(ids))   # rows of the bucket from this one on
+    parent = np.arange(len(ids))
+
+    def root(i: int) -> int:
+        while parent[i] != i:
+            parent[i] = i = parent[parent[i]]
+        return i
+
+    found, step, near = [], 1, np.flatnonzero(left > 1)
+    while len(near):
+        apart = near[parent[near] != parent[near + step]]
+        alike = apart[estimated_similarity(marks[apart], marks[apart + step]) >= least]
+        for i in alike.tolist():
+            a, b = root(i), root(i + step)
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+                found.append((i, i + step))
+        while len(alike) and (parent[parent] != parent).any():
+            parent = parent[parent]
+        step += 1
+        near = near[left[near] > step]
+    pairs = np.array(found, np.int64).reshape(-1, 2)
+    return pd.DataFrame({"doc_id": ids[pairs[:, 0]], "other_id": ids[pairs[:, 1]]})
+
+
+def candidate_pairs(signed: DataFrame, least_percent: int) -> DataFrame:
+    """Pairs that tie all documents together whose signatures are similar and share a band.
+
+    All members of a band bucket are compared. Small buckets share a task; one
+    over ``BUCKET_DOCUMENTS`` is dealt into parts, and each two parts meet in a
+    task of their own. Their forests have fewer pairs than rows.
     """
     rows = signed.select("doc_id", F.explode("bands").alias("bucket"))
-    ends = rows.groupBy("bucket").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"),
-                                      F.count(F.lit(1)).alias("size")).filter("first_id < last_id")
-    pairs = join_groups(rows, ends, ["bucket"], "doc_id", "size").select(
-        "doc_id", F.explode(F.array("first_id", "last_id")).alias("other_id")).filter("doc_id != other_id")
-    pairs = pairs.select(F.least("doc_id", "other_id").alias("doc_id"),
-                         F.greatest("doc_id", "other_id").alias("other_id")).distinct()
-    marks = signed.select("doc_id", "signature")
-    return (pairs.join(marks, "doc_id")
-            .join(marks.select(F.col("doc_id").alias("other_id"), F.col("signature").alias("other_signature")),
-                  "other_id")
-            .filter(estimated_similarity("signature", "other_signature") >= FAMILY_SIMILARITY)
-            .select("doc_id", "other_id"))
+    sizes = stage(rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).filter("size > 1"), "buckets")
+    bins = 1 + (sizes.agg(F.sum("size")).first()[0] or 0) // BIN_ROWS
+    parts = F.ceil(F.col("size") / BUCKET_DOCUMENTS).cast("int")
+    shared = join_groups(rows, sizes, ["bucket"], "doc_id", "size").select("doc_id", "bucket", parts.alias("parts"))
+    dealt = shared.join(signed.select("doc_id", "signature"), "doc_id").withColumn(
+        "part", F.pmod(F.xxhash64("doc_id"), "parts").cast("int")).withColumn(
+        "with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).filter("parts = 1 OR part != with").select(
+        "doc_id", "bucket", "signature",
+        F.when(F.col("parts") == 1, F.pmod("bucket", F.lit(bins))).otherwise(F.col("bucket")).alias("bin"),
+        F.when(F.col("parts") == 1, -1).otherwise(F.least("part", "with")).alias("low"),
+        F.when(F.col("parts") == 1, -1).otherwise(F.greatest("part", "with")).alias("high"))
+    kind = signed.schema["doc_id"].dataType.simpleString()
+    least = least_percent / 100 - ESTIMATE_MARGIN
+    return dealt.groupBy("bin", "low", "high").applyInPandas(
+        lambda rows: alike_in_buckets(rows, least), f"doc_id {kind}, other_id {kind}")
 
 
 def links_in_block(block: pd.DataFrame, least_percent: int) -> pd.DataFrame:
@@ -197,7 +230,8 @@ def near_duplicates(documents: DataFrame, least_percent: int = 85, id_column: st
                     .select("doc_id", "n_shingles", "first_id"), "equal-sets")
     alone = classes.filter("doc_id = first_id").select("doc_id")
     families = connected_components(
-        candidate_pairs(filled.select("doc_id", "bands", "signature").join(alone, "doc_id")), "doc_id", "other_id")
+        candidate_pairs(filled.select("doc_id", "bands", "signature").join(alone, "doc_id"), least_percent),
+        "doc_id", "other_id")
     families = stage(families.select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
                      .unionByName(families.select(F.col("component").alias("doc_id"),
                                                   F.col("component").alias("family")).distinct()), "families")

@@ -91,11 +91,21 @@ def test_estimate_follows_similarity(spark):
     common, own = [f"c{k}" for k in range(600)], [f"o{k}" for k in range(200)]
     rows = [(1, " ".join(common)), (2, " ".join(common[:400] + own))]
     a, b = minhash.signatures(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
-    pair = spark.createDataFrame([(a.signature, b.signature)], "a array<long>, b array<long>")
-    estimate = pair.select(minhash.estimated_similarity("a", "b")).first()[0]
+    estimate = minhash.estimated_similarity(np.array(a.signature), np.array(b.signature))
     assert abs(estimate - 396 / 796) < 0.15
 
 
+@pytest.mark.parametrize("most", [2, 10_000])
+def test_similar_documents_meet_in_a_bucket_with_unlike_ends(spark, monkeypatch, most):
+    monkeypatch.setattr(minhash, "BUCKET_DOCUMENTS", most)
+    marks = np.random.default_rng(3).integers(-2**63, 2**63, (5, minhash.SIGNATURE_LONGS)).tolist()
+    rows = [(i, [7], marks[m]) for i, m in enumerate([0, 1, 2, 1, 2, 1, 3, 4])]
+    signed = spark.createDataFrame(rows, "doc_id long, bands array<long>, signature array<long>")
+    pairs = minhash.candidate_pairs(signed, 85)
+    found = {(r.node, r.component) for r in connected_components(pairs, "doc_id", "other_id").collect()}
+    assert found == {(3, 1), (5, 1), (4, 2)}
+
+
 def test_components_of_a_long_path(spark):
     links = spark.range(1, 60).select("id", (F.col("id") - 1).alias("other"))
     assert {r.component for r in connected_components(links, "id", "other").collect()} == {0}
