@@ -15,7 +15,7 @@ from razao.llm.frames import join_groups, read_documents, stage, whole_texts
 from razao.llm.wordhash import Words, chain, mix, text_runs
 
 SHINGLE_WORDS = 5
-BANDS, BAND_ROWS = 32, 4        # a pair at similarity 0.85 misses every band once in 10**10
+BANDS, BAND_ROWS = 32, 4        # misses a pair at similarity 0.85 once in 10**10, at 0.8 once in 2 * 10**7
 KEPT_BITS = 2                   # of each minimum
 SIGNATURE_LONGS = BANDS * BAND_ROWS * KEPT_BITS // 64
 ESTIMATE_MARGIN = 0.3           # how far an estimate may lie below the least similarity: 7 standard deviations
@@ -215,7 +215,7 @@ def near_duplicates(documents: DataFrame, least_percent: int = 85, id_column: st
     """Group documents that are linked, directly or through others, by near-equal texts.
 
     Two documents are linked when their sets of five-word shingles share at
-    least ``least_percent`` of their union (85 or more; the bands are chosen
+    least ``least_percent`` of their union (80 or more; the bands are chosen
     for that). Equal sets are represented by the smallest id. Returns
     ``doc_id, n_shingles, component_id, kept``; the smallest id of a component
     is kept. A text of fewer than five words is one shingle. Null, empty and
@@ -242,9 +242,10 @@ def near_duplicates(documents: DataFrame, least_percent: int = 85, id_column: st
     return found.unionByName(empty).withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
-def drop_near_duplicates(documents: DataFrame) -> DataFrame:
+def drop_near_duplicates(documents: DataFrame, least_percent: int = 80) -> DataFrame:
     """One document of each group of near duplicates, with all its columns."""
-    return documents.join(near_duplicates(documents).filter("kept").select("doc_id"), "doc_id", "left_semi")
+    kept = near_duplicates(documents, least_percent).filter("kept").select("doc_id")
+    return documents.join(kept, "doc_id", "left_semi")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
