@@ -6,16 +6,19 @@ whose hash is smallest. Equal windows have equal anchors, so most text is
 settled by comparing anchors and their surroundings as a whole. Only where
 surroundings differ are single windows compared. Their sorted order is refined
 by eight bytes at a time, and windows still tied after the last are repeats.
+An anchor with too many surroundings for one task has its windows dealt over
+all tasks by a digest of their bytes.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from razao.llm.frames import join_groups, read_documents, stage, whole_texts
@@ -23,7 +26,7 @@ from razao.llm.wordhash import RangeHash, mix, text_runs
 
 REPEAT_BYTES = 200
 ANCHOR_BYTES = 32
-BIN_CONTEXTS = 20_000           # surroundings compared in one task, on average; about 300 bytes each
+BIN_CONTEXTS = 20_000           # surroundings compared in one task, on average, and most of one anchor; 300 bytes each
 _PLACES = REPEAT_BYTES - ANCHOR_BYTES + 1       # of an anchor in a window
 _LOW = np.uint64(0xFFFFFFFF)
 
@@ -116,6 +119,30 @@ def repeats_in_bin(contexts: pd.DataFrame) -> pd.DataFrame:
                          "stop": first + step[closes] + REPEAT_BYTES})
 
 
+def repeats_at_anchors(texts: DataFrame, anchors: list[int]) -> DataFrame:
+    """The repeated windows at the given anchors, each compared by a 128-bit digest of its bytes."""
+    wanted = np.array(anchors, np.int64).view(np.uint64)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, data, offsets in text_runs(batch.column("text")):
+                first, last, _, hashes = find_anchors(data, offsets, RangeHash(data))
+                at = np.isin(hashes, wanted)
+                windows = last[at] - first[at] + 1
+                starts = np.arange(windows.sum()) + np.repeat(first[at] - np.cumsum(windows) + windows, windows)
+                text = np.searchsorted(offsets, starts, "right") - 1
+                whole = data.tobytes()
+                digests = [hashlib.blake2b(whole[s:s + REPEAT_BYTES], digest_size=16).digest() for s in starts.tolist()]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").slice(row, len(offsets) - 1).take(pa.array(text)),
+                     pa.array(starts - offsets[text]), pa.array(digests, pa.binary())], ["doc_id", "start", "digest"])
+
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    windows = texts.mapInArrow(scan, f"doc_id {kind}, start long, digest binary")
+    return windows.withColumn("times", F.count(F.lit(1)).over(Window.partitionBy("digest"))).filter(
+        "times > 1").select("doc_id", "start", (F.col("start") + REPEAT_BYTES).alias("stop"))
+
+
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """Byte spans ``doc_id, start, stop`` that repeated windows cover; they may overlap."""
     anchors = anchors_of(texts)
@@ -131,7 +158,13 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
         "doc_id", F.col("first").alias("start"), (F.col("first") + F.col("windows") - 1 + REPEAT_BYTES).alias("stop"))
 
     # One document stands for all that have the same surroundings.
-    wanted = mixed.filter("doc_id = first_id").groupBy("doc_id").agg(
+    chosen = mixed.filter("doc_id = first_id")
+    # Each has over BIN_CONTEXTS rows, so the list is short.
+    crowded = [r.anchor for r in chosen.groupBy("anchor").count().filter(F.col("count") > BIN_CONTEXTS).collect()]
+    if crowded:
+        whole = whole.unionByName(repeats_at_anchors(texts, crowded))
+        chosen = chosen.filter(~F.col("anchor").isin(crowded))
+    wanted = chosen.groupBy("doc_id").agg(
         F.collect_list(F.struct("first", "windows", "lead", "anchor", "surroundings")).alias("wanted"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

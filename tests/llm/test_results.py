@@ -133,6 +133,25 @@ def test_repeats_match_all_windows(spark):
     assert {(*r[:4], bytes(r.kept)) for r in found} == without_repeats({i: t.encode() for i, t in texts.items()})
 
 
+def test_surroundings_of_a_common_line_never_fill_one_task(spark, monkeypatch):
+    compare = repeats.repeats_in_bin
+
+    def bounded(contexts):
+        assert contexts.groupby("anchor").size().max() <= 10
+        return compare(contexts)
+
+    monkeypatch.setattr(repeats, "BIN_CONTEXTS", 10)
+    monkeypatch.setattr(repeats, "repeats_in_bin", bounded)
+    shuffler = random.Random(6)
+    line, *others = ["".join(shuffler.choices("abcdefgh é", k=n)) for n in (150, *[300] * 80)]
+    texts = {i: others[2 * i] + line + others[2 * i + 1] for i in range(40)}
+    texts |= {50: others[0][-60:] + line + "other", 51: "x" + line + others[3][:80], 52: others[4] + "y"}
+    found = repeats.remove_repeats(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    expected = without_repeats({i: t.encode() for i, t in texts.items()})
+    assert {(*r[:4], bytes(r.kept)) for r in found} == expected
+    assert {r[0] for r in expected if r[2]} == {0, 1, 2, 50, 51, 52}
+
+
 def test_encoding_matches_the_tokenizer_library(texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library = Tokenizer.from_file(path)
