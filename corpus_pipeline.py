@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from razao.llm.bpe import encode_texts
 from razao.llm.exact_dedup import drop_equal_texts
-from razao.llm.frames import read_documents, stage
+from razao.llm.frames import read_documents, stage, whole_texts, with_row_ids
 from razao.llm.minhash import drop_near_duplicates
 from razao.llm.source_mixing import language_labels, mixing_rates, repeat_by_rate
 from razao.llm.toxicity import drop_toxic
@@ -39,7 +39,9 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat documents of rare languages until the corpus has its target shares; every document stays."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    return repeat_by_rate(docs, mixing_rates(docs, language_labels(docs, labels), TARGETS, least_rate=1.0))
+    rows = with_row_ids(docs)
+    rates = mixing_rates(whole_texts(rows, "_row"), language_labels(rows, labels, "_row"), TARGETS, least_rate=1.0)
+    return repeat_by_rate(rows, rates, "_row").select(docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from razao.llm.frames import SPACES, join_groups, read_documents, stage, whole_texts
+from razao.llm.frames import SPACES, join_groups, read_documents, stage, whole_texts, with_row_ids
 
 
 def content_hash(text: Column) -> Column:
@@ -55,9 +55,10 @@ def group_equal_texts(documents: DataFrame, id_column: str = "doc_id", text_colu
 
 
 def drop_equal_texts(documents: DataFrame) -> DataFrame:
-    """The documents that stay, with all their columns."""
-    kept = group_equal_texts(documents).filter("kept").select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_semi")
+    """One document of each set of equal texts, with all its columns; ids may be null or repeated."""
+    rows = with_row_ids(documents)
+    kept = group_equal_texts(rows, "_row").filter("kept").select(F.col("doc_id").alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(documents.columns)
 
 
 EQUAL_TEXT_GROUPS_SQL = r"""

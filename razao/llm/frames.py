@@ -33,6 +33,18 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def with_row_ids(documents: DataFrame) -> DataFrame:
+    """Add ``_row``, which no two rows share and which is never null.
+
+    It equals ``doc_id`` where that is unique. Otherwise rows are numbered, and
+    written once so that every later read sees the same numbers.
+    """
+    unclear = documents.groupBy("doc_id").count().filter("doc_id IS NULL OR count > 1")
+    if unclear.isEmpty():
+        return documents.withColumn("_row", F.col("doc_id"))
+    return stage(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+
+
 def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], row_id: str, size: str) -> DataFrame:
     """Join each row to its key's row in ``groups`` without sending a hot key to one task.
 

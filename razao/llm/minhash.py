@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from razao.llm.components import connected_components
-from razao.llm.frames import join_groups, read_documents, stage, whole_texts
+from razao.llm.frames import join_groups, read_documents, stage, whole_texts, with_row_ids
 from razao.llm.wordhash import Words, chain, mix, text_runs
 
 SHINGLE_WORDS = 5
@@ -243,9 +243,10 @@ def near_duplicates(documents: DataFrame, least_percent: int = 85, id_column: st
 
 
 def drop_near_duplicates(documents: DataFrame, least_percent: int = 80) -> DataFrame:
-    """One document of each group of near duplicates, with all its columns."""
-    kept = near_duplicates(documents, least_percent).filter("kept").select("doc_id")
-    return documents.join(kept, "doc_id", "left_semi")
+    """One document of each group of near duplicates, with all its columns; ids may be null or repeated."""
+    rows = with_row_ids(documents)
+    kept = near_duplicates(rows, least_percent, "_row").filter("kept").select(F.col("doc_id").alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(documents.columns)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,22 +102,24 @@ def mixing_rates(documents: DataFrame, labelled: DataFrame, targets: dict[str, f
     return judged.withColumn("rate", _rate(steps, least_rate))
 
 
-def repeat_by_rate(documents: DataFrame, rates: DataFrame) -> DataFrame:
+def repeat_by_rate(documents: DataFrame, rates: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """Each document as often as its rate says, with all its columns.
 
+    ``rates`` name documents by ``id_column``, which must be unique and not null.
     The fraction of a rate decides by a hash of the id, so that of many
     documents with rate 1.5 half are repeated.
     """
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
-    copies = rates.select("doc_id", F.floor(F.col("rate") + chance).cast("int").alias("_copies"))
-    return documents.join(copies.filter("_copies > 0"), "doc_id").withColumn(
+    copies = rates.select(F.col("doc_id").alias(id_column),
+                          F.floor(F.col("rate") + chance).cast("int").alias("_copies"))
+    return documents.join(copies.filter("_copies > 0"), id_column).withColumn(
         "_copies", F.explode(F.sequence(F.lit(1), "_copies"))).select(documents.columns)
 
 
-def language_labels(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The language of the documents that people have labelled."""
+def language_labels(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id") -> DataFrame:
+    """The language of the documents that people have labelled, with their ``id_column`` as ``doc_id``."""
     return documents.join(labels.select("doc_id"), "doc_id", "left_semi").select(
-        "doc_id", F.col("lang").alias("domain"))
+        F.col(id_column).alias("doc_id"), F.col("lang").alias("domain"))
 
 
 def language_mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from razao.llm.frames import read_documents, whole_texts
+from razao.llm.frames import read_documents, whole_texts, with_row_ids
 from razao.llm.wordhash import RangeHash, Words, mix, text_runs
 
 #: Bytes of labelled text of each class that training reads at most, in whole documents up to LONGEST_SAMPLE.
@@ -269,10 +269,11 @@ def toxicity_model(documents: DataFrame, labels: DataFrame) -> Tagger | None:
 
 
 def drop_toxic(documents: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """The documents that score below ``threshold``, with all their columns."""
-    scores = score_toxicity(documents, toxicity_model(documents, labels))
-    rejected = scores.filter(F.col("score") >= threshold).select("doc_id")
-    return documents.join(rejected, "doc_id", "left_anti")
+    """The documents that score below ``threshold``, with all their columns; ids may be null or repeated."""
+    rows = with_row_ids(documents)
+    scores = score_toxicity(rows, toxicity_model(documents, labels), "_row")
+    rejected = scores.filter(F.col("score") >= threshold).select(F.col("doc_id").alias("_row"))
+    return rows.join(rejected, "_row", "left_anti").select(documents.columns)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
