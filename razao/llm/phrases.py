@@ -15,6 +15,7 @@ which costs time but changes no count.
 
 from __future__ import annotations
 
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from hashlib import blake2b
@@ -88,6 +89,10 @@ def _slots(keys: np.ndarray, since: np.ndarray) -> np.ndarray:
     return (keys >> np.uint64(65 - len(since).bit_length())).astype(np.int64)
 
 
+def _unpack_slots(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(packed), np.uint8)
+
+
 def phrases_of(run: dict, since: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For each length, ``(first tokens, keys, starts)`` of a run's phrases whose parts are all frequent.
 
@@ -114,9 +119,10 @@ def phrases_of(run: dict, since: np.ndarray) -> Iterator[tuple[np.ndarray, np.nd
         keys = mix(keys[both] * np.uint64(0x9E3779B97F4A7C15) + hashes[tokens[at + length]])
 
 
-def _count_shard(runs: DataFrame, step: int, since: np.ndarray, buckets: int) -> DataFrame:
+def _count_shard(runs: DataFrame, step: int, slots: bytes, buckets: int) -> DataFrame:
     """One row for each run and bucket, with the phrases that take part in this step and their counts."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        since = _unpack_slots(slots)
         for batch in batches:
             for i in range(len(batch)):
                 run = {name: batch.column(name)[i] for name in batch.schema.names}
@@ -141,12 +147,13 @@ def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
     return (keys >> np.uint64(32)).astype(np.int64) * buckets >> 32
 
 
-def _add_counts(counts: DataFrame, step: int, since: np.ndarray) -> DataFrame:
+def _add_counts(counts: DataFrame, step: int, slots: bytes) -> DataFrame:
     """Add up each bucket's counts, and name the slots that have become frequent.
 
     Phrases that have completed their cycle without reaching the threshold go.
     """
     def add(rows: pd.DataFrame) -> pd.DataFrame:
+        since = _unpack_slots(slots)
         keys, n, starts = (np.concatenate([np.frombuffer(b, kind) for b in rows[name]]) for name, kind in (
             ("phrases", np.uint64), ("counts", np.int64), ("starts", np.uint8)))
         order = np.argsort(keys)
@@ -165,9 +172,10 @@ def _add_counts(counts: DataFrame, step: int, since: np.ndarray) -> DataFrame:
         add, "bucket long, phrases binary, counts binary, starts binary, new_slots binary, grows boolean")
 
 
-def _named_phrases(runs: DataFrame, since: np.ndarray) -> DataFrame:
+def _named_phrases(runs: DataFrame, slots: bytes) -> DataFrame:
     """``key, lang, phrase, length`` of all phrases in frequent slots, at least once each."""
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        since = _unpack_slots(slots)
         for batch in batches:
             for i in range(len(batch)):
                 run = {name: batch.column(name)[i] for name in batch.schema.names}
@@ -212,16 +220,17 @@ def frequent_phrases(documents: DataFrame, lang_column: str = "lang",
     since = np.full(1 << SLOT_BITS, NEVER, np.uint8)
     state, step, last_start = None, 0, 0
     while step < last_start + SHARDS:
-        counts = _count_shard(runs.filter(F.col("shard") == step % SHARDS), step, since, buckets)
+        slots = zlib.compress(since, 1)
+        counts = _count_shard(runs.filter(F.col("shard") == step % SHARDS), step, slots, buckets)
         if state is not None:
             counts = counts.unionByName(state.drop("new_slots", "grows"))
-        state = stage(_add_counts(counts, step, since), "phrase-counts")
+        state = stage(_add_counts(counts, step, slots), "phrase-counts")
         step += 1
         # Each slot comes once, so what the driver reads is bounded by the size of the array.
         for row in state.filter("octet_length(new_slots) > 0").select("new_slots", "grows").collect():
             since[np.frombuffer(row.new_slots, np.int32)] = step
             last_start = step if row.grows else last_start
-    named = _named_phrases(runs, since).groupBy("key").agg(
+    named = _named_phrases(runs, zlib.compress(since, 1)).groupBy("key").agg(
         *(F.any_value(c).alias(c) for c in ("lang", "phrase", "length")))
     return stage(_unpack_counts(state).join(named, "key").drop("key"), "frequent-phrases"), words
 
