@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from razao.plans.ledger import ledger_of, run_sync
-from razao.sources.ledger_store import read_ledger_tables, write_ledger
+from razao.sources.ledger_store import Ledger, read_ledger_tables, write_ledger
 from razao.sources.tables import load_inputs
 from tests.conftest import data_dir
 
@@ -47,7 +47,7 @@ def test_rewriting_one_tenant_leaves_others_untouched(spark, written, tmp_path):
     tenants = sorted(r.tenant for r in folded.headers.select("tenant").distinct().collect())
     keep, rewrite = tenants[0], tenants[-1]
     before = {f: os.path.getmtime(f) for f in glob.glob(f"{path}/venda/tenant={keep}/*.parquet")}
-    one = type(folded)(*[df.where(F.col("tenant") == rewrite) for df in folded.tables().values()])
+    one = Ledger(*[df.where(F.col("tenant") == rewrite) for df in folded.tables().values()])
     write_ledger(one, path)
     after = {f: os.path.getmtime(f) for f in glob.glob(f"{path}/venda/tenant={keep}/*.parquet")}
     assert before == after and before
