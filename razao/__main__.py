@@ -4,6 +4,14 @@
     Batch synchronisation of every tenant into ``OUT`` (ledger, quarantine,
     acknowledgement outbox); with ``--state`` the run merges into an earlier
     ledger snapshot instead of folding from empty state.
+``responses LANDED MASTERS OUT [--state LEDGER]``
+    The same from landed feed responses, JSON files of envelope arrays.
+``company DATA TENANT SERIAL OUT [--state LEDGER]``
+    Synchronise only the company of one terminal.
+``repair receipts|lines|taxes RUN DATA [--state LEDGER]``
+    After the catalog in ``DATA`` was corrected, make good what an earlier
+    run left in quarantine, dropped or could not tax. ``--state`` is the
+    ledger that the run started from, if any.
 ``stream LANDING MASTERS OUT CHECKPOINT [--once]``
     Keep the ledger in ``OUT`` current as envelope files land in ``LANDING``;
     ``--once`` processes what has landed and stops.
@@ -17,10 +25,10 @@ from __future__ import annotations
 
 import argparse
 
-from razao.plans import documents, events, quality, reports, routing
-from razao.plans.ledger import run_sync
+from razao.plans import documents, events, quality, repairs, reports, routing
+from razao.plans.ledger import run_sync, sync_company, sync_responses
 from razao.session import build_session
-from razao.sources.tables import load_inputs
+from razao.sources.tables import load_inputs, load_masters
 from razao.streaming.ledger_stream import start_ledger_stream
 
 REPORT_MODULES = [documents, routing, events, quality, reports]
@@ -41,6 +49,15 @@ def main(argv: list[str] | None = None) -> None:
     s.add_argument("data")
     s.add_argument("out")
     s.add_argument("--state")
+    responses = sub.add_parser("responses")
+    company = sub.add_parser("company")
+    repair = sub.add_parser("repair")
+    repair.add_argument("what", choices=["receipts", "lines", "taxes"])
+    for command, names in ((responses, ("landed", "masters", "out")), (company, ("data", "tenant", "serial", "out")),
+                           (repair, ("run", "data"))):
+        for name in names:
+            command.add_argument(name)
+        command.add_argument("--state")
     st = sub.add_parser("stream")
     for arg in ("landing", "masters", "out", "checkpoint"):
         st.add_argument(arg)
@@ -56,6 +73,18 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "sync":
         result = run_sync(spark, load_inputs(spark, args.data), args.out, args.state)
         result.ledger.headers.groupBy("tenant").count().show(truncate=False)
+    elif args.command == "responses":
+        sync_responses(spark, load_masters(spark, args.masters), args.landed, args.out, args.state)
+    elif args.command == "company":
+        sync_company(spark, load_inputs(spark, args.data), args.tenant, args.serial, args.out, args.state)
+    elif args.command == "repair":
+        inputs = load_masters(spark, args.data)
+        if args.what == "receipts":
+            result = repairs.retry_quarantine(spark, inputs, args.run, args.state)
+        else:
+            job = repairs.backfill_dropped_lines if args.what == "lines" else repairs.backfill_line_taxes
+            result = job(spark, inputs, args.run)
+        print(f"added or changed: {result.added.count()}, left out: {result.left_out.count()}")
     elif args.command == "stream":
         query = start_ledger_stream(spark, args.landing, args.masters, args.out,
                                     args.checkpoint, args.files_per_batch,

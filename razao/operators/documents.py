@@ -38,9 +38,10 @@ _TRAILER = r"(?:\s++|<!--[\s\S]*?-->|<\?[\s\S]*?\?>)*+\z"
 # Local name of the last closing tag, when only a trailer follows it.
 LAST_CLOSING_NAME = r"</(?:[\p{L}_][\p{L}\p{M}\p{N}_.\-]*+:)?([\p{L}_][\p{L}\p{M}\p{N}_.\-]*+)\s*+>" + _TRAILER
 SELF_CLOSED_END = r"/>" + _TRAILER
-# Start of a closing tag, before its name. No receipt element holds another of its own name,
-# so a root that closes twice means two documents in one payload.
-CLOSING_TAG = r"</(?:[^\s:>]+:)?"
+# Text that is not markup, however many tags it quotes. Of a CDATA section, the start is kept as a trace.
+_ASIDES = r"(<!\[)CDATA\[[\s\S]*?\]\]>|<!--[\s\S]*?-->|<\?[\s\S]*?\?>"
+# What surrounds an element's name in each of its tags; attribute values may hold ">".
+_TAG_START, _TAG_END = r"</?(?:[^\s:<>/]+:)?\Q", r"""\E(?=[\s/>])(?:[^>"']|"[^"]*"|'[^']*')*+>"""
 
 # Root element of an event on an earlier receipt, and the event type that cancels one.
 EVENT_ROOT, CANCELLATION = "procEventoNFe", "110111"
@@ -74,26 +75,38 @@ def parse_documents(decoded: DataFrame) -> DataFrame:
 
     ``malformed`` is true when the text is not one well-formed document:
     the parser flags it, no root element starts after the prolog, the root
-    closes more than once, or something other than white space, comments or processing instructions
-    follows the root's end tag. ``root`` is the root's local name (namespace
-    prefix dropped, case kept), null when malformed.
+    ends before its last tag, or something other than white space, comments or
+    processing instructions follows that. ``root`` is the root's local name
+    (namespace prefix dropped, case kept), null when malformed.
     """
-    x = F.col("xml")
+    decoded = decoded.select("*", _barrier(F.when(
+        F.col("xml").contains("<!") | (F.locate("<?", "xml", 2) > 0), F.regexp_replace("xml", _ASIDES, "$1")
+    ).otherwise(F.col("xml")), "_markup"))
+    x = F.col("_markup")
     tags = F.struct(F.regexp_extract(x, ROOT_NAME, 1).alias("open"),
                     F.regexp_extract(x, LAST_CLOSING_NAME, 1).alias("close"),
-                    (~x.contains("</") & x.rlike(SELF_CLOSED_END)).alias("self_closed"))
+                    ((F.regexp_count(x, F.lit("<[^!?]")) == 1) & x.rlike(SELF_CLOSED_END)).alias("self_closed"))
     parsed = decoded.select(
-        "*", _barrier(F.from_xml(x, schemas.DOCUMENT, schemas.XML_OPTIONS), "doc"),
+        "*", _barrier(F.from_xml("xml", schemas.DOCUMENT, schemas.XML_OPTIONS), "doc"),
         _barrier(tags, "_tags"))
     t = F.col("_tags")
     opened = t["open"] != F.lit("")
-    once = F.regexp_count(x, F.concat(F.lit(CLOSING_TAG), t["open"], F.lit(r"\s*>"))) == 1
-    closed = (opened & (t["close"] == t["open"]) & once) | (opened & t["self_closed"])
+    root_tags = F.regexp_extract_all(x, F.concat(F.lit(_TAG_START), t["open"], F.lit(_TAG_END)), F.lit(0))
+    closed = (opened & (t["close"] == t["open"]) & (_depth_after(root_tags) == 0)) | (opened & t["self_closed"])
     malformed = F.col("doc._corrupt_record").isNotNull() | ~opened | ~closed
     return (parsed
-            .withColumn("malformed", F.when(x.isNotNull(), malformed))
-            .withColumn("root", F.when(x.isNotNull() & ~F.col("malformed"), t["open"]))
-            .drop("_tags"))
+            .withColumn("malformed", F.when(F.col("xml").isNotNull(), malformed))
+            .withColumn("root", F.when(F.col("xml").isNotNull() & ~F.col("malformed"), t["open"]))
+            .drop("_tags", "_markup"))
+
+
+def _depth_after(tags: Column) -> Column:
+    """How many elements are open after the last of ``tags``; -1 if none was open before one of the others."""
+    def step(tag: Column) -> Column:
+        return F.when(tag.startswith("</"), -1).when(tag.endswith("/>"), 0).otherwise(1)
+
+    return F.aggregate(tags, F.lit(None).cast("int"), lambda depth, tag: F.when(
+        depth.isNull(), step(tag)).when(depth > 0, depth + step(tag)).otherwise(-1))
 
 
 def classify_documents(parsed: DataFrame) -> DataFrame:
@@ -209,9 +222,10 @@ def cancellation_events(routed: DataFrame) -> DataFrame:
     Only documents that mention the event's root element are parsed.
     """
     decoded = decode_payloads(routed).where(F.col("xml").contains(EVENT_ROOT))
-    details = F.explode(F.flatten("doc.evento.infEvento")).alias("event")
+    kept = ["tenant", "idempresa", "feed", "envelope_id", "polled_at"]
     return (parse_documents(decoded).where(F.col("root") == EVENT_ROOT)
-            .select("tenant", "idempresa", "feed", "envelope_id", "polled_at", details)
+            .select(*kept, F.explode("doc.evento").alias("evento"))
+            .select(*kept, F.explode("evento.infEvento").alias("event"))
             .where((F.col("event.tpEvento") == CANCELLATION) & (F.col("event.chNFe") != ""))
             .select("tenant", "idempresa", F.col("event.chNFe").alias("chave"), "feed", "envelope_id",
                     "polled_at"))

@@ -37,6 +37,20 @@ def _sum0(c: str, t: str) -> Column:
 
 # ----------------------------------------------------------- sales summaries
 
+def sale_overview(ledger: Ledger) -> DataFrame:
+    """Each sale with the number and sum of its lines and payments, and its document's status."""
+    def totals(rows: DataFrame, amount: str, number: str, total: str) -> DataFrame:
+        return rows.groupBy(*SALE_KEY).agg(F.count(F.lit(1)).alias(number), _sum0(amount, "decimal(25,2)").alias(total))
+
+    return (ledger.headers.select(*SALE_KEY, "data", "valor", "cancelado")
+            .join(totals(ledger.lines, "subtotal", "lines", "lines_subtotal"), SALE_KEY, "left")
+            .join(totals(ledger.payments, "valor", "payments", "paid"), SALE_KEY, "left")
+            .join(ledger.archive.select(*SALE_KEY, "status"), SALE_KEY, "left")
+            .withColumns({c: F.coalesce(c, F.lit(0)).cast(t) for c, t in (
+                ("lines", "bigint"), ("lines_subtotal", "decimal(25,2)"), ("payments", "bigint"),
+                ("paid", "decimal(25,2)"))}))
+
+
 def daily_sales_by_company(headers: DataFrame) -> DataFrame:
     """Live sales per company and local business day: count, gross, discounts, taxes."""
     out = (live_headers(headers)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from razao import schemas
-from razao.functions.frames import checked_broadcast
+from razao.functions.frames import checked_broadcast, empty_frame
 
 # Live tenant databases are named with this exact, case-sensitive prefix.
 TENANT_PREFIX = "DB-SL-"
@@ -49,8 +49,10 @@ MASTER_TABLES = ["tenants", "empresa", "configcaixa", "company_directory", "prod
                  "produtoimp", "ack_log"]
 
 
-def load_masters(spark: SparkSession, data_dir: str, envelopes: DataFrame) -> Inputs:
-    """The master tables of a data folder (re-read on every call) with given envelopes."""
+def load_masters(spark: SparkSession, data_dir: str, envelopes: DataFrame | None = None) -> Inputs:
+    """The master tables of a data folder (re-read on every call) with given envelopes, or none."""
+    if envelopes is None:
+        envelopes = empty_frame(spark, schemas.INPUT_TABLES["envelopes"])
     tables = {name: read_table(spark, data_dir, name) for name in MASTER_TABLES}
     return Inputs(envelopes=envelopes, **tables)
 

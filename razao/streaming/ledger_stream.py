@@ -21,12 +21,13 @@ Design:
   make to live sales: the fold of the touched sale keys after the batch minus
   the fold before it. Summing the changes gives current totals and corrects
   past days when voids, resends or late receipts arrive.
-* **Compaction.** Every ``compact_every`` batches the fold so far is written
-  as a snapshot of the four tables. Reads and the daily-total changes then
-  fold only the latest snapshot and the batches after it, so their cost
-  follows the recent batches rather than the whole history. A batch always
-  uses a snapshot strictly older than itself, so a retried batch computes
-  the same changes. Snapshot rows count as earlier than every later event,
+* **Compaction.** Every ``compact_every`` batches all that was stored so far
+  is written as a snapshot: the four ledger tables, daily totals, rejects and
+  acknowledgements. It counts from the moment the index names it, so readers
+  never see an unfinished one. They then need only the latest snapshot and the
+  batches after it. A batch always uses a snapshot strictly older than itself,
+  so a retried batch computes the same changes; what even the snapshot before
+  the latest one covers is removed, if this run wrote it. Snapshot rows count as earlier than every later event,
   which holds because envelopes are streamed in ``seq`` order; without
   compaction (``compact_every=None``) batches may arrive in any order.
 """
@@ -48,7 +49,7 @@ from razao.operators import merge as mg
 from razao.operators import reports as rp
 from razao.plans.ledger import STAGED_COLUMNS, LedgerEvents, routes_of
 from razao.schemas import SALE_KEY
-from razao.sources.ledger_store import Ledger
+from razao.sources.ledger_store import Ledger, remove_folder
 from razao.sources.tables import Inputs, load_masters
 
 EVENT_TABLES = {
@@ -70,6 +71,8 @@ SNAPSHOT_TABLES = {
     "archive": schemas.ARCHIVE_LEDGER,
 }
 SNAPSHOT_INDEX = "upto bigint"
+REJECT_KEY = ["seq", "tenant", "idempresa"]
+TOTALS_KEY = ["tenant", "idempresa", "day"]
 
 
 def envelope_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -92,10 +95,6 @@ class LedgerStore:
     def batch_path(self, table: str, batch_id: int) -> str:
         return self.path(table, f"batch_id={batch_id}")
 
-    def read(self, spark: SparkSession, table: str, ddl: str) -> DataFrame:
-        """All batches of ``table``, with a declared schema."""
-        return spark.read.schema(f"{ddl}, batch_id bigint").parquet(self.path(table))
-
     def create(self, spark: SparkSession) -> None:
         """Create every table empty (as batch -1) unless it exists, so reads never fail."""
         for table, ddl in STORED_TABLES.items():
@@ -115,17 +114,26 @@ class LedgerStore:
                   for name, ddl in SNAPSHOT_TABLES.items()}
         return Ledger(**frames)
 
-    def events_between(self, spark: SparkSession, table: str, after: int | None,
-                       upto: int | None) -> DataFrame:
-        """Events of batches in ``(after, upto]``; open ends are unbounded."""
+    def batches_between(self, spark: SparkSession, table: str, after: int | None,
+                        upto: int | None) -> DataFrame:
+        """What batches in ``(after, upto]`` wrote to ``table``; open ends are unbounded."""
+        reader = spark.read.schema(f"{STORED_TABLES[table]}, batch_id bigint")
         if upto is None:
-            df = self.read(spark, table, EVENT_TABLES[table])
+            df = reader.parquet(self.path(table))
             return df if after is None else df.where(F.col("batch_id") > after)
         # Naming the folders spares each micro-batch from listing all earlier ones.
         first = 0 if after is None else after + 1
         folders = [self.batch_path(table, n) for n in (-1, *range(first, upto + 1))]
-        return (spark.read.schema(f"{EVENT_TABLES[table]}, batch_id bigint")
-                .option("basePath", self.path(table)).parquet(*folders))
+        return reader.option("basePath", self.path(table)).parquet(*folders)
+
+    def rows_so_far(self, spark: SparkSession, table: str, upto: int | None = None,
+                    snapshot: int | None = None) -> DataFrame:
+        """Rejects, acknowledgements or changes of totals: a snapshot's and those of the batches after it."""
+        later = self.batches_between(spark, table, snapshot, upto).drop("batch_id")
+        if snapshot is None:
+            return later
+        return later.unionByName(spark.read.schema(STORED_TABLES[table]).parquet(
+            self.path("snapshots", f"upto={snapshot}", table)))
 
     def fold(self, spark: SparkSession, upto: int | None = None,
              snapshot: int | None = None, keys: DataFrame | None = None,
@@ -136,13 +144,13 @@ class LedgerStore:
         snapshot and the events).
         """
         state = self.read_snapshot(spark, snapshot) if snapshot is not None else None
-        ev = {name: self.events_between(spark, name, snapshot, upto) for name in tables}
+        ev = {name: self.batches_between(spark, name, snapshot, upto) for name in tables}
         if keys is not None:
             ev = {n: df.join(keys, SALE_KEY, "left_semi") for n, df in ev.items()}
             if state is not None:
                 state = Ledger(*[df.join(keys, SALE_KEY, "left_semi")
                                  for df in state.tables().values()])
-        headers = ev.get("headers", self.events_between(spark, "headers", snapshot, upto))
+        headers = ev.get("headers", self.batches_between(spark, "headers", snapshot, upto))
         voids = mg.void_keys(headers)
         out = {}
         if "headers" in tables:
@@ -157,11 +165,20 @@ class LedgerStore:
         return Ledger(**{n: out.get(n) for n in SNAPSHOT_TABLES})
 
     def compact(self, spark: SparkSession, upto: int) -> None:
-        """Write the fold up to batch ``upto`` as a snapshot and record it."""
+        """Write all that is stored up to batch ``upto`` as a snapshot, then name it in the index.
+
+        A snapshot already named there is complete and stays as it is.
+        """
+        if self.latest_snapshot(spark) == upto:
+            return
         previous = self.latest_snapshot(spark, before=upto)
         ledger = self.fold(spark, upto=upto, snapshot=previous)
-        for name in SNAPSHOT_TABLES:
-            _write(getattr(ledger, name), self.path("snapshots", f"upto={upto}", name))
+        frames = {name: getattr(ledger, name) for name in SNAPSHOT_TABLES}
+        frames["rejects"] = self.rows_so_far(spark, "rejects", upto, previous).dropDuplicates(REJECT_KEY)
+        frames["acks"] = self.rows_so_far(spark, "acks", upto, previous).distinct()
+        frames["totals_delta"] = sum_totals(self.rows_so_far(spark, "totals_delta", upto, previous))
+        for name, df in frames.items():
+            _write(df, self.path("snapshots", f"upto={upto}", name))
         (spark.createDataFrame([(upto,)], SNAPSHOT_INDEX).write.mode("append")
          .parquet(self.path("snapshot_index")))
 
@@ -170,6 +187,12 @@ def _write(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def sum_totals(changes: DataFrame) -> DataFrame:
+    """Add up changes of daily totals; days whose sales all went stay, with zeros."""
+    values = [c for c in schemas.column_names(TOTALS) if c not in TOTALS_KEY]
+    return conform(changes.groupBy(*TOTALS_KEY).agg(*[F.sum(c).alias(c) for c in values]), TOTALS)
+
+
 def _staged(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` (overwriting a retried batch's copy) and read it back."""
     _write(df, path)
@@ -183,6 +206,7 @@ class LedgerStreamJob:
         self.masters_dir = masters_dir
         self.store = LedgerStore(out_dir)
         self.compact_every = compact_every
+        self.written: set[int] = set()      # batches of this run whose folders are still there
 
     def masters(self, spark: SparkSession, batch: DataFrame) -> Inputs:
         """Master tables re-read for this micro-batch, with the batch as envelopes."""
@@ -215,24 +239,35 @@ class LedgerStreamJob:
         _write(gt.ack_outbox(gated, inputs.ack_log), store.batch_path("acks", batch_id))
 
         self.write_totals_delta(spark, batch_id)
+        for name in ("documents", "ambiguous"):
+            remove_folder(spark, store.batch_path(name, batch_id))
+        self.written.add(batch_id)
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             store.compact(spark, batch_id)
+            self.remove_covered(spark, store.latest_snapshot(spark, before=batch_id))
+
+    def remove_covered(self, spark: SparkSession, upto: int | None) -> None:
+        """Remove this run's batches up to ``upto``, which a snapshot covers that is no longer the latest."""
+        for batch_id in [n for n in self.written if upto is not None and n <= upto]:
+            for table in STORED_TABLES:
+                remove_folder(spark, self.store.batch_path(table, batch_id))
+            if batch_id < upto:
+                remove_folder(spark, self.store.path("snapshots", f"upto={batch_id}"))
+            self.written.remove(batch_id)
 
     def write_totals_delta(self, spark: SparkSession, batch_id: int) -> None:
         """Change this batch makes to live daily totals of the sale keys it touched."""
         store = self.store
         snapshot = store.latest_snapshot(spark, before=batch_id)
-        touched = (store.events_between(spark, "headers", batch_id - 1, batch_id)
+        touched = (store.batches_between(spark, "headers", batch_id - 1, batch_id)
                    .select(*SALE_KEY).distinct())
         before = store.fold(spark, batch_id - 1, snapshot, touched, ("headers",)).headers
         after = store.fold(spark, batch_id, snapshot, touched, ("headers",)).headers
         cols = ["sales", "valor", "desconto", "estadual", "federal"]
         negated = (rp.daily_sales_by_company(before)
                    .select("tenant", "idempresa", "day", *[(-F.col(c)).alias(c) for c in cols]))
-        delta = (rp.daily_sales_by_company(after).unionByName(negated)
-                 .groupBy("tenant", "idempresa", "day")
-                 .agg(*[F.sum(c).alias(c) for c in cols]))
-        _write(conform(delta, TOTALS), store.batch_path("totals_delta", batch_id))
+        delta = sum_totals(rp.daily_sales_by_company(after).unionByName(negated))
+        _write(delta, store.batch_path("totals_delta", batch_id))
 
 
 def start_ledger_stream(spark: SparkSession, landing_dir: str, masters_dir: str, out_dir: str,
@@ -265,8 +300,8 @@ def stream_ledger(spark: SparkSession, out_dir: str) -> Ledger:
 
 def stream_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
     """All quarantined envelopes so far, one row per routed envelope."""
-    return (LedgerStore(out_dir).read(spark, "rejects", REJECT_ROWS)
-            .drop("batch_id").dropDuplicates(["seq", "tenant", "idempresa"]))
+    store = LedgerStore(out_dir)
+    return store.rows_so_far(spark, "rejects", snapshot=store.latest_snapshot(spark)).dropDuplicates(REJECT_KEY)
 
 
 def stream_acks(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -276,20 +311,17 @@ def stream_acks(spark: SparkSession, out_dir: str) -> DataFrame:
     then, as in a batch run, however the deliveries fall into batches.
     """
     store = LedgerStore(out_dir)
-    rejected = store.read(spark, "rejects", REJECT_ROWS).select("feed", "envelope_id")
-    return (store.read(spark, "acks", schemas.ACKS).drop("batch_id").distinct()
+    snapshot = store.latest_snapshot(spark)
+    rejected = store.rows_so_far(spark, "rejects", snapshot=snapshot).select("feed", "envelope_id")
+    return (store.rows_so_far(spark, "acks", snapshot=snapshot).distinct()
             .join(rejected, ["feed", "envelope_id"], "left_anti"))
 
 
 def stream_daily_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current live daily totals per company: the sum of every batch's changes."""
-    deltas = LedgerStore(out_dir).read(spark, "totals_delta", TOTALS)
-    cols = ["sales", "valor", "desconto", "estadual", "federal"]
-    out = (deltas.groupBy("tenant", "idempresa", "day")
-           .agg(*[F.sum(c).alias(c) for c in cols])
-           .where(F.col("sales") > 0))
-    return out.select("tenant", "idempresa", "day", F.col("sales").cast("bigint"),
-                      *[F.col(c).cast("decimal(25,2)") for c in cols[1:]])
+    store = LedgerStore(out_dir)
+    changes = store.rows_so_far(spark, "totals_delta", snapshot=store.latest_snapshot(spark))
+    return sum_totals(changes).where(F.col("sales") > 0)
 
 
 def stream_reject_counts(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -80,24 +80,46 @@ def test_retried_batch_changes_nothing(spark, folder, batch, tmp_path):
     assert rows(ls.stream_daily_totals(spark, out)) == batch["daily"]
 
 
-def test_compaction_keeps_ledger_and_totals(spark, folder, batch, tmp_path):
+def test_compaction_changes_nothing_that_readers_see(spark, folder, batch, tmp_path, monkeypatch):
     out = str(tmp_path / "out")
     env = read_table(spark, folder, "envelopes")
     job = ls.LedgerStreamJob(folder, out, compact_every=2)
     job.store.create(spark)
     hi = env.agg(F.max("seq")).first()[0] + 1
-    cuts = [0, hi // 4, hi // 2, 3 * hi // 4, hi]
-    parts = [env.where((F.col("seq") >= a) & (F.col("seq") < b)) for a, b in zip(cuts, cuts[1:])]
-    for batch_id, part in enumerate(parts):
-        job(part, batch_id)
+    parts = [env.where((F.col("seq") >= n * hi // 7) & (F.col("seq") < (n + 1) * hi // 7)) for n in range(7)]
+    for number in range(3):
+        job(parts[number], number)
+
+    write = ls._write
+    with monkeypatch.context() as broken:
+        def stop_half_way(df, path):
+            if path.endswith("upto=3/payments"):
+                raise OSError("stopped while compacting, made up for the test")
+            write(df, path)
+        broken.setattr(ls, "_write", stop_half_way)
+        with pytest.raises(OSError):
+            job(parts[3], 3)
+    assert job.store.latest_snapshot(spark) == 1
+    seen = rows(ls.stream_ledger(spark, out).headers)
+
+    job = ls.LedgerStreamJob(folder, out, compact_every=2)      # a restart, which repeats the batch
     job(parts[3], 3)
     assert job.store.latest_snapshot(spark) == 3
+    assert rows(ls.stream_ledger(spark, out).headers) == seen
+    for number in range(4, 7):
+        job(parts[number], number)
+    job(parts[6], 6)
     led = ls.stream_ledger(spark, out)
-    assert rows(led.headers) == batch["headers"]
-    assert rows(led.lines) == batch["lines"]
-    assert rows(led.payments) == batch["payments"]
-    assert rows(led.archive) == batch["archive"]
+    assert {n: rows(df) for n, df in zip(("headers", "lines", "payments", "archive"), led.tables().values())} == {
+        n: found for n, found in batch.items() if n != "daily"}
     assert rows(ls.stream_daily_totals(spark, out)) == batch["daily"]
+    gated = gate(load_inputs(spark, folder))
+    wanted = rejected_documents(gated)
+    assert rows(ls.stream_rejects(spark, out).select(wanted.columns)) == rows(wanted)
+    assert rows(ls.stream_acks(spark, out)) == rows(ack_outbox(gated, read_table(spark, folder, "ack_log")))
+    # The restarted run has removed its own batch that an older snapshot covers.
+    assert sorted(os.listdir(f"{out}/headers")) == [f"batch_id={n}" for n in (-1, 0, 1, 2, 4, 5, 6)]
+    assert not os.listdir(f"{out}/documents")
 
 
 @pytest.mark.parametrize("cuts", [[0, 5], [0, 1, 5], [0, 2, 3, 5]])

@@ -3,25 +3,57 @@
 from __future__ import annotations
 
 from base64 import b64encode
+from xml.etree import ElementTree
 
-import pytest
-
-from razao.operators.documents import decode_payloads, parse_documents
+from razao.operators.documents import cancellation_events, decode_payloads, parse_documents
 
 
 # Made up for the test: small documents, some of them broken on purpose.
-@pytest.mark.parametrize(("xml", "root"), [
-    ("<NFe><infNFe/></NFe>", "NFe"),
-    ("<n:NFe xmlns:n='u'><infNFe/></n:NFe>\n<!-- end -->", "NFe"),
-    ("<résposta><a>1</a></résposta>", "résposta"),
-    ("<NFe><infNFe/></NFe><NFe><infNFe/></NFe>", None),
-    ("<NFe><infNFe/></NFe> and <NFe><infNFe/></NFe>", None),
-    ("<NFe><infNFe/></NFe> more", None),
-])
-def test_one_document_per_payload(spark, xml, root):
-    rows = spark.createDataFrame([(b64encode(xml.encode()).decode(),)], "nfce string")
-    found = parse_documents(decode_payloads(rows)).first()
-    assert (found.root, found.malformed) == (root, root is None)
+PAYLOADS = [
+    "<NFe><infNFe/></NFe>",
+    "<n:NFe xmlns:n='u'><infNFe/></n:NFe>\n<!-- end -->",
+    "<résposta><a>1</a></résposta>",
+    "<?xml version='1.0'?><!-- <NFe> --><NFe a='>' b=\"</NFe>\"><infNFe/></NFe >",
+    "<NFe><infNFe/></NFe><!-- </NFe> -->",
+    "<NFe><infNFe><a><![CDATA[</NFe>]]></a></infNFe></NFe>",
+    "<NFe><?note </NFe> ?><infNFe/></NFe><?note end?>",
+    "<a><a>x</a></a>",
+    "<a><ab/><a/><a><a>x</a></a></a>",
+    "<NFe/>",
+    "<NFe a='1'/> ",
+    "<NFe/><NFe></NFe>",
+    "<NFe/><infNFe/>",
+    "<a></a><b/><a></a>",
+    "<a><a></a>",
+    "<a></a></a>",
+    "<NFe><infNFe/></NFe><NFe><infNFe/></NFe>",
+    "<NFe><infNFe/></NFe> and <NFe><infNFe/></NFe>",
+    "<NFe><infNFe/></NFe> more",
+    "<NFe><infNFe></NFe>",
+    "<NFe><infNFe/></NFe><![CDATA[ ]]>",
+    "no markup",
+]
+
+
+def test_root_and_faults_agree_with_a_standard_parser(spark):
+    def read(xml):
+        try:
+            return ElementTree.fromstring(xml).tag.rpartition("}")[2], False
+        except ElementTree.ParseError:
+            return None, True
+
+    rows = spark.createDataFrame([(x, b64encode(x.encode()).decode()) for x in PAYLOADS], "text string, nfce string")
+    found = {r.text: (r.root, r.malformed) for r in parse_documents(decode_payloads(rows)).collect()}
+    assert found == {x: read(x) for x in PAYLOADS}
+
+
+def test_cancellations_survive_an_event_without_details(spark):
+    xml = ("<procEventoNFe><evento/><evento><infEvento><chNFe>7</chNFe><tpEvento>110111</tpEvento></infEvento>"
+           "</evento></procEventoNFe>")
+    rows = spark.createDataFrame([("t", 1, "f", "e", None, b64encode(xml.encode()).decode())],
+                                 "tenant string, idempresa long, feed string, envelope_id string, "
+                                 "polled_at timestamp, nfce string")
+    assert [r.chave for r in cancellation_events(rows).collect()] == ["7"]
 
 
 def test_line_break_after_base64_is_refused(spark):
