@@ -192,7 +192,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> Tagger | None:
     """Train on ``documents`` whose id has a label ``toxic`` of 0 or 1 in ``labels``.
 
     Reads whole documents chosen by a hash of their text, up to SAMPLE_BYTES
-    of either class; documents that begin alike count once. None if a class
+    of either class; equal texts count once. None if a class
     is missing. Labels meet the texts' lengths and hashes first, so that only
     the short list of chosen documents is joined to texts.
     """
@@ -206,8 +206,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> Tagger | None:
     chance = F.pmod("hash", F.lit(1 << 30)) / (1 << 30)
     chosen = rows.filter(chance < F.when(F.col("toxic") == 1, SAMPLE_BYTES / sizes[1]).otherwise(
         SAMPLE_BYTES / sizes[0])).select("doc_id", "hash", "toxic").distinct()
-    sample = texts.join(F.broadcast(chosen), ["doc_id", "hash"]).groupBy(
-        F.substring("text", 1, 60).alias("head")).agg(
+    sample = texts.join(F.broadcast(chosen), ["doc_id", "hash"]).groupBy("hash").agg(
         F.min(F.struct("text", "toxic")).alias("row")).select("row.*").orderBy("text").toArrow()
     toxic = sample.column("toxic").to_numpy()
     return train(sample.column("text").combine_chunks(), toxic) if len(set(toxic)) == 2 else None

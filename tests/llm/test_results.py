@@ -225,10 +225,15 @@ def test_chain_marginals_match_plain_recursion():
     assert np.allclose(toxicity.marginals(scores, first, change, start)[0], expected)
 
 
-def test_toxicity_on_held_out_labels(spark):
+@pytest.mark.parametrize("header", ["", "This page was archived by the public library of a small town on the coast.\n"])
+def test_toxicity_on_held_out_labels(spark, header):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
-    scores = toxicity.toxicity_scores(spark, folder).filter("held_out").join(
-        spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic"), "doc_id").toPandas()
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
+    # Made up for the test: a header that all texts share.
+    documents = spark.read.parquet(f"{folder}/documents.parquet").withColumn("text", F.concat(F.lit(header), "text"))
+    scores = toxicity.score_toxicity(documents, toxicity.toxicity_model(documents, labels)).filter(
+        toxicity.held_out(5)).withColumn("predicted", (F.col("score") >= 0.5).cast("int")).join(
+        labels, "doc_id").toPandas()
     hit = ((scores.predicted == 1) & (scores.toxic == 1)).sum()
     assert hit / (scores.predicted == 1).sum() > 0.85
     assert hit / (scores.toxic == 1).sum() > 0.85
