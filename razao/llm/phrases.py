@@ -58,17 +58,18 @@ def _pack_runs(documents: DataFrame, lang_column: str, text_column: str) -> Data
     """Texts of one language packed together: the distinct words, and tokens as places among them; 0 is a break."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = defaultdict(list)
-        shards = count(TaskContext.get().partitionId())
+        task = TaskContext.get().partitionId()
+        numbers = count()
 
         def send(lang: str) -> pa.RecordBatch:
             run = pa.array([BREAK, *waiting.pop(lang)], pa.binary()).dictionary_encode()
-            places = run.indices.cast(pa.int32())
+            places, number = run.indices.cast(pa.int32()), next(numbers)
             return pa.RecordBatch.from_arrays(
-                [pa.array([next(shards) % SHARDS], pa.int32()), pa.array([lang]),
+                [pa.array([(task + number) % SHARDS], pa.int32()), pa.array([(task << 32) + number]), pa.array([lang]),
                  pa.array([np.count_nonzero(places)], pa.int64()),
                  pa.ListArray.from_arrays(pa.array([0, len(run.dictionary)], pa.int32()), run.dictionary),
                  pa.ListArray.from_arrays(pa.array([0, len(places)], pa.int32()), places)],
-                ["shard", "lang", "n", "words", "tokens"])
+                ["shard", "run", "lang", "n", "words", "tokens"])
 
         for batch in batches:
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
@@ -81,7 +82,7 @@ def _pack_runs(documents: DataFrame, lang_column: str, text_column: str) -> Data
     return documents.select(
         F.coalesce(F.col(lang_column).cast("string"), F.lit("und")).alias("lang"),
         F.coalesce(F.col(text_column), F.lit("")).alias("text")
-    ).mapInArrow(pack, "shard int, lang string, n long, words array<binary>, tokens array<int>")
+    ).mapInArrow(pack, "shard int, run long, lang string, n long, words array<binary>, tokens array<int>")
 
 
 def _slots(keys: np.ndarray, since: np.ndarray) -> np.ndarray:
@@ -137,10 +138,12 @@ def _count_shard(runs: DataFrame, step: int, slots: bytes, buckets: int) -> Data
                 spans = [(b, i, j) for b, (i, j) in enumerate(zip(cuts[:-1], cuts[1:])) if i < j]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([b for b, _, _ in spans], pa.int64()),
-                     *(pa.array([a[i:j].tobytes() for _, i, j in spans], pa.binary()) for a in (keys, n, starts))],
-                    ["bucket", "phrases", "counts", "starts"])
+                     *(pa.array([a[i:j].tobytes() for _, i, j in spans], pa.binary()) for a in (keys, n, starts)),
+                     pa.array([run["run"].as_py()] * len(spans), pa.int64()), pa.array([None] * len(spans), pa.binary())],
+                    ["bucket", "phrases", "counts", "starts", "run", "homes"])
 
-    return runs.mapInArrow(scan, "bucket long, phrases binary, counts binary, starts binary")
+    return runs.mapInArrow(
+        scan, "bucket long, phrases binary, counts binary, starts binary, run long, homes binary")
 
 
 def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
@@ -151,54 +154,62 @@ def _add_counts(counts: DataFrame, step: int, slots: bytes) -> DataFrame:
     """Add up each bucket's counts, and name the slots that have become frequent.
 
     Phrases that have completed their cycle without reaching the threshold go.
+    A frequent phrase's home is a run that holds it, where its words can be read.
     """
     def add(rows: pd.DataFrame) -> pd.DataFrame:
         since = _unpack_slots(slots)
         keys, n, starts = (np.concatenate([np.frombuffer(b, kind) for b in rows[name]]) for name, kind in (
             ("phrases", np.uint64), ("counts", np.int64), ("starts", np.uint8)))
+        homes = np.concatenate([np.frombuffer(known, np.int64) if known else np.full(len(phrases) // 8, run, np.int64)
+                                for phrases, run, known in zip(rows["phrases"], rows["run"], rows["homes"])])
         order = np.argsort(keys)
         ranked = keys[order]
         opens = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1]))
         keys, n, starts = ranked[opens], np.add.reduceat(n[order], opens), starts[order][opens]
         frequent = n >= LEAST_COUNT
+        homes = np.where(frequent, np.maximum.reduceat(homes[order], opens), -1)
         new = keys[frequent][since[_slots(keys[frequent], since)] == NEVER]
         kept = frequent | (step - starts.astype(np.int16) < SHARDS - 1)
         return pd.DataFrame({
             "bucket": [rows["bucket"].iloc[0]], "phrases": [keys[kept].tobytes()], "counts": [n[kept].tobytes()],
-            "starts": [starts[kept].tobytes()], "new_slots": [np.unique(_slots(new, since)).astype(np.int32).tobytes()],
+            "starts": [starts[kept].tobytes()], "run": [-1], "homes": [homes[kept].tobytes()], "new_slots": [np.unique(_slots(new, since)).astype(np.int32).tobytes()],
             "grows": [bool(((new & np.uint64(7)) < LONGEST).any())]})
 
     return counts.groupBy("bucket").applyInPandas(
-        add, "bucket long, phrases binary, counts binary, starts binary, new_slots binary, grows boolean")
+        add, "bucket long, phrases binary, counts binary, starts binary, run long, homes binary, "
+             "new_slots binary, grows boolean")
 
 
-def _named_phrases(runs: DataFrame, slots: bytes) -> DataFrame:
-    """``key, lang, phrase, length`` of all phrases in frequent slots, at least once each."""
+def _unpack_counts(counts: DataFrame) -> DataFrame:
+    """``key, f, run``: each frequent phrase with its count and its home."""
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for packed in zip(*(batch.column(name).to_pylist() for name in ("phrases", "counts", "homes"))):
+                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(b, np.int64)) for b in packed],
+                                                 ["key", "f", "run"])
+
+    return counts.select("phrases", "counts", "homes").mapInArrow(unpack, "key long, f long, run long")
+
+
+def _named_phrases(runs: DataFrame, counts: DataFrame, slots: bytes) -> DataFrame:
+    """``lang, phrase, length, f`` of each frequent phrase, whose words are read once, from its home."""
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         since = _unpack_slots(slots)
         for batch in batches:
             for i in range(len(batch)):
                 run = {name: batch.column(name)[i] for name in batch.schema.names}
                 words, tokens, lang = run["words"].as_py(), run["tokens"].values.to_numpy(), run["lang"].as_py()
+                wanted, f = (run["wanted"].values.field(c).to_numpy() for c in ("key", "f"))
                 for length, (at, keys, _) in enumerate(phrases_of(run, since), 1):
-                    frequent = since[_slots(keys, since)] < NEVER
-                    keys, first = np.unique(keys[frequent], return_index=True)
-                    phrases = [b" ".join(map(words.__getitem__, tokens[p:p + length])) for p in at[frequent][first]]
+                    _, first, place = np.intersect1d(keys.view(np.int64), wanted, return_indices=True)
+                    phrases = [b" ".join(map(words.__getitem__, tokens[p:p + length])) for p in at[first]]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(keys.view(np.int64)), pa.array([lang] * len(keys), pa.string()),
-                         pa.array(phrases, pa.binary()).cast(pa.string()), pa.array([length] * len(keys), pa.int32())],
-                        ["key", "lang", "phrase", "length"])
-
-    return runs.mapInArrow(name, "key long, lang string, phrase string, length int")
-
-
-def _unpack_counts(counts: DataFrame) -> DataFrame:
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for keys, n in zip(batch.column("phrases").to_pylist(), batch.column("counts").to_pylist()):
-                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(b, np.int64)) for b in (keys, n)], ["key", "f"])
+                        [pa.array([lang] * len(phrases), pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()),
+                         pa.array([length] * len(phrases), pa.int32()), pa.array(f[place])],
+                        ["lang", "phrase", "length", "f"])
 
-    return counts.select("phrases", "counts").mapInArrow(unpack, "key long, f long")
+    wanted = _unpack_counts(counts).groupBy("run").agg(F.collect_list(F.struct("key", "f")).alias("wanted"))
+    return runs.join(wanted, "run").mapInArrow(name, "lang string, phrase string, length int, f long")
 
 
 def frequent_phrases(documents: DataFrame, lang_column: str = "lang",
@@ -213,7 +224,7 @@ def frequent_phrases(documents: DataFrame, lang_column: str = "lang",
     folder = work_dir(spark, "phrase-runs")
     _pack_runs(documents, lang_column, text_column).write.partitionBy("shard").option(
         "compression", "zstd").parquet(folder)
-    runs = spark.read.schema("lang string, n long, words array<binary>, tokens array<int>, shard int").parquet(folder)
+    runs = spark.read.schema("run long, lang string, n long, words array<binary>, tokens array<int>, shard int").parquet(folder)
     words = stage(runs.groupBy("lang").agg(F.sum("n").alias("n")), "words-by-language")
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     buckets = total // BUCKET_TOKENS + 1
@@ -230,9 +241,7 @@ def frequent_phrases(documents: DataFrame, lang_column: str = "lang",
         for row in state.filter("octet_length(new_slots) > 0").select("new_slots", "grows").collect():
             since[np.frombuffer(row.new_slots, np.int32)] = step
             last_start = step if row.grows else last_start
-    named = _named_phrases(runs, zlib.compress(since, 1)).groupBy("key").agg(
-        *(F.any_value(c).alias(c) for c in ("lang", "phrase", "length")))
-    return stage(_unpack_counts(state).join(named, "key").drop("key"), "frequent-phrases"), words
+    return stage(_named_phrases(runs, state, zlib.compress(since, 1)), "frequent-phrases"), words
 
 
 def mine_phrases(documents: DataFrame, lang_column: str = "lang", text_column: str = "text") -> DataFrame:
