@@ -66,26 +66,29 @@ def demand_forecast(lines: DataFrame, headers: DataFrame, horizon: int = 14,
                     weeks: int = 4) -> DataFrame:
     """Daily unit-sales forecast per company and product for ``horizon`` days.
 
-    Weekday-seasonal average: the forecast for a future day is the mean of
-    the units sold on the same weekday over the last ``weeks`` weeks, or those since its first sale, before
-    the company's last sales day (days without sales count as zero). Only
-    products sold in that window get a forecast.
+    Weekday-seasonal average: the forecast for a future day is the mean of the
+    units sold on the same weekday during the last ``weeks`` weeks before the
+    company's last sales day, or since its first sale if that is later. Days
+    without sales count as zero. A weekday that has not occurred since the
+    first sale gets the mean of all days. Only products sold in that time get
+    a forecast.
     """
     live = live_lines(lines, headers)
     last = live.groupBy("tenant", "idempresa").agg(
         F.max("data").alias("last_day"),
-        F.least(F.lit(weeks), F.ceil((F.date_diff(F.max("data"), F.min("data")) + 1) / 7)).alias("seen"))
-    recent = (live.join(last, ["tenant", "idempresa"])
+        F.least(F.lit(7 * weeks), F.date_diff(F.max("data"), F.min("data")) + 1).alias("days"))
+    recent = (live.join(last.drop("days"), ["tenant", "idempresa"])
               .where(F.col("data") > F.date_sub("last_day", 7 * weeks)))
-    per_weekday = (recent.groupBy("tenant", "idempresa", "codproduto",
-                                  F.dayofweek("data").alias("dow"))
-                   .agg((F.sum("qtd") / F.max("seen")).cast("decimal(25,4)").alias("forecast_units")))
-    future = last.select("tenant", "idempresa", F.explode(F.sequence(
+    product = ["tenant", "idempresa", "codproduto"]
+    per_weekday = recent.groupBy(*product, F.dayofweek("data").alias("dow")).agg(F.sum("qtd").alias("units"))
+    future = last.select("tenant", "idempresa", "last_day", "days", F.explode(F.sequence(
         F.date_add("last_day", 1), F.date_add("last_day", horizon))).alias("day"))
-    future = future.withColumn("dow", F.dayofweek("day"))
-    products = per_weekday.select("tenant", "idempresa", "codproduto").distinct()
-    grid = products.join(future, ["tenant", "idempresa"])
-    return (grid.join(per_weekday, ["tenant", "idempresa", "codproduto", "dow"], "left")
-            .select("tenant", "idempresa", "codproduto", "day",
-                    F.coalesce("forecast_units", F.lit(0)).cast("decimal(25,4)")
-                    .alias("forecast_units")))
+    # The weekday's latest date lies so many days before the last sales day, and the others by weeks before it.
+    back = F.pmod(F.dayofweek("last_day") - F.dayofweek("day"), F.lit(7))
+    future = future.select("tenant", "idempresa", "days", "day", F.dayofweek("day").alias("dow"),
+                           F.ceil((F.col("days") - back) / 7).alias("times"))
+    grid = per_weekday.groupBy(*product).agg(F.sum("units").alias("total")).join(future, ["tenant", "idempresa"])
+    mean = (F.when(F.col("times") > 0, F.coalesce("units", F.lit(0)) / F.greatest("times", F.lit(1)))
+            .otherwise(F.col("total") / F.col("days")))
+    return (grid.join(per_weekday, [*product, "dow"], "left")
+            .select(*product, "day", mean.cast("decimal(25,4)").alias("forecast_units")))

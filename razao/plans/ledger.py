@@ -212,7 +212,8 @@ def sync_company(spark: SparkSession, inputs: Inputs, tenant: str, serial: str,
     is read as state, and ``out_dir`` gets a new snapshot of it in which only
     that company's rows change. Without it, the new ledger holds that company
     alone. Refuses an ``out_dir`` that already holds a ledger, since writing
-    there would replace other companies of the tenant.
+    there would replace other companies of the tenant, and a serial that
+    several companies of the tenant use.
     """
     if path_exists(spark, os.path.join(out_dir, "ledger")):
         raise ValueError(f"{out_dir} already holds a ledger; pass it as state and write to a new folder")
@@ -220,6 +221,9 @@ def sync_company(spark: SparkSession, inputs: Inputs, tenant: str, serial: str,
                 .where((F.col("tenant") == F.lit(tenant)) & (F.col("serial") == F.lit(serial))
                        & (F.col("equipamento") == 3))
                 .select("tenant", "idempresa").distinct())
+    companies = [r.idempresa for r in terminal.limit(2).collect()]
+    if len(companies) > 1:
+        raise ValueError(f"serial {serial!r} belongs to several companies of {tenant}, such as {companies}")
     routes = routes_of(inputs).join(terminal, ["tenant", "idempresa"], "left_semi")
     routed = gt.routed_documents(inputs.envelopes, routes)
     return write_run(spark, routed, inputs, out_dir, state_dir)

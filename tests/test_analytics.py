@@ -57,6 +57,17 @@ def test_demand_forecast_of_a_short_history(spark):
         assert got == {days[0] + timedelta(seen + d): Decimal(d + 1) for d in range(7)}
 
 
+def test_demand_forecast_of_a_steady_product(spark):
+    """Steady sales are forecast as they are, however the history falls into weeks."""
+    days = [date(2026, 3, 2) + timedelta(d) for d in range(27)]
+    h = spark.createDataFrame([header(i, d) for i, d in enumerate(days)], StructType.fromDDL(schemas.HEADER_LEDGER))
+    ln = spark.createDataFrame([line(i, d, "P1", "4") for i, d in enumerate(days)],
+                               StructType.fromDDL(schemas.LINE_LEDGER))
+    for seen in (3, 10, 27):
+        known = ln.where(ln.data < days[0] + timedelta(seen))
+        assert [r.forecast_units for r in an.demand_forecast(known, h, horizon=7).collect()] == [Decimal(4)] * 7
+
+
 def test_tax_differences_keep_eight_decimals(spark):
     day = date(2026, 3, 2)
     h = spark.createDataFrame([header(1, day)], StructType.fromDDL(schemas.HEADER_LEDGER)).withColumn(
