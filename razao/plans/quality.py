@@ -14,6 +14,7 @@ from razao.functions.values import instant, seconds_between, to_decimal, to_int,
 from razao.operators import events as ev
 from razao.operators import gate as gt
 from razao.operators.documents import SALE_KINDS
+from razao.operators.routing import eligible_companies
 from razao.plans.ledger import gate
 from razao.schemas import SALE_KEY
 from razao.sources.tables import load_inputs
@@ -168,3 +169,27 @@ def void_without_sale(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.min(F.when(is_void, F.col("void_at"))).alias("first_void_at"))
             .where((F.col("voids") > 0) & (F.col("sales") == 0))
             .select(*SALE_KEY, "voids", "first_void_at"))
+
+
+def company_sync_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each eligible company's receipts still arrive, are accepted and get confirmed.
+
+    Companies that the feed service does not know have no ``remote_id``, and
+    those without envelopes count 0 everywhere. ``silent_hours`` runs from a
+    company's last envelope to the last one of all.
+    """
+    inputs, gated = _gated(spark, data_dir)
+    company, delivery = ["tenant", "idempresa"], ["feed", "envelope_id"]
+    counts = gated.select(*ROUTED, "polled_at", "reason").dropDuplicates(ROUTED).groupBy(*company).agg(
+        F.count(F.lit(1)).alias("envelopes"), F.count_if(F.col("reason").isNull()).alias("accepted"),
+        F.count_if(F.col("reason").isNotNull()).alias("rejected"), F.max("polled_at").alias("last_polled"))
+    waiting = (gated.select(*company, *delivery).distinct().join(inputs.ack_log, delivery, "left_anti")
+               .groupBy(*company).agg(F.count(F.lit(1)).alias("unacknowledged")))
+    latest = inputs.envelopes.agg(F.max("polled_at").alias("latest"))
+    numbers = ["envelopes", "accepted", "rejected", "unacknowledged"]
+    # The latest time is a single row, which every company is compared with.
+    return (eligible_companies(inputs.tenants, inputs.empresa, inputs.configcaixa)
+            .join(inputs.company_directory, "cnpj", "left").join(counts, company, "left")
+            .join(waiting, company, "left").join(F.broadcast(latest), F.lit(True), "left").fillna(0, numbers)
+            .select(*company, "cnpj", "remote_id", *numbers, "last_polled",
+                    (seconds_between("latest", "last_polled") / 3600.0).alias("silent_hours")))
