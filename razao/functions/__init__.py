@@ -1,24 +1 @@
-"""Column expressions built from Spark's built-in functions."""
-
-from razao.functions.values import (
-    instant,
-    is_dot_decimal,
-    is_int,
-    is_local_datetime,
-    is_unsigned_int,
-    local_date,
-    local_time,
-    month_start,
-    padded_number,
-    seconds_between,
-    to_decimal,
-    to_int,
-    utc_hour_start,
-    wall_clock,
-)
-
-__all__ = [
-    "instant", "is_dot_decimal", "is_int", "is_local_datetime", "is_unsigned_int",
-    "local_date", "local_time", "month_start", "padded_number", "seconds_between",
-    "to_decimal", "to_int", "utc_hour_start", "wall_clock",
-]
+"""Column expressions and frame helpers."""

@@ -41,7 +41,7 @@ SELF_CLOSED_END = r"/>" + _TRAILER
 # Text that is not markup, however many tags it quotes. Of a CDATA section, the start is kept as a trace.
 _ASIDES = r"(<!\[)CDATA\[[\s\S]*?\]\]>|<!--[\s\S]*?-->|<\?[\s\S]*?\?>"
 # What surrounds an element's name in each of its tags; attribute values may hold ">".
-_TAG_START, _TAG_END = r"</?(?:[^\s:<>/]+:)?\Q", r"""\E(?=[\s/>])(?:[^>"']|"[^"]*"|'[^']*')*+>"""
+_TAG_START, _TAG_END = r"</?(?:[^\s:<>/]++:)?\Q", r"""\E(?=[\s/>])(?:[^>"']|"[^"]*"|'[^']*')*+>"""
 
 # Root element of an event on an earlier receipt, and the event type that cancels one.
 EVENT_ROOT, CANCELLATION = "procEventoNFe", "110111"
@@ -85,7 +85,8 @@ def parse_documents(decoded: DataFrame) -> DataFrame:
     x = F.col("_markup")
     tags = F.struct(F.regexp_extract(x, ROOT_NAME, 1).alias("open"),
                     F.regexp_extract(x, LAST_CLOSING_NAME, 1).alias("close"),
-                    ((F.regexp_count(x, F.lit("<[^!?]")) == 1) & x.rlike(SELF_CLOSED_END)).alias("self_closed"))
+                    (~x.contains("</") & (F.regexp_count(x, F.lit("<[^!?]")) == 1)
+                     & x.rlike(SELF_CLOSED_END)).alias("self_closed"))
     parsed = decoded.select(
         "*", _barrier(F.from_xml("xml", schemas.DOCUMENT, schemas.XML_OPTIONS), "doc"),
         _barrier(tags, "_tags"))

@@ -122,8 +122,8 @@ def resend_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales received more than once, and whether items, payments or status changed.
 
     Each event's item and payment lists are reduced, inside the row, to a
-    fingerprint of their sorted contents; a sale key then only counts
-    distinct fingerprints, so no list is ever gathered across events.
+    fingerprint of their sorted contents; a sale key then only compares its
+    smallest and largest one, so no list is ever gathered across events.
     """
     _, gated = _gated(spark, data_dir, fingerprint=True)
     inf = F.col("inf")
@@ -149,9 +149,8 @@ def resend_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     return (events.groupBy(*SALE_KEY)
             .agg(F.count(F.lit(1)).alias("events"),
                  F.count_distinct("nfce").alias("payloads"),
-                 (F.count_distinct("items_fp") > 1).alias("items_changed"),
-                 (F.count_distinct("pays_fp") > 1).alias("payments_changed"),
-                 (F.count_distinct("status") > 1).alias("status_changed"))
+                 *[(F.min(c) != F.max(c)).alias(name) for c, name in (
+                     ("items_fp", "items_changed"), ("pays_fp", "payments_changed"), ("status", "status_changed"))])
             .where(F.col("events") >= 2))
 
 
