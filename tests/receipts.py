@@ -17,17 +17,17 @@ from razao.sources.tables import Inputs
 TENANT = "DB-SL-TEST"
 CNPJ = "11222333000181"  # made up for the tests
 REMOTE = 9001
-KEY44 = "26200711222333000181650020000006171000000010"  # made up, not a valid check digit
+KEY44 = "26200711222333000181650020000008421000000010"  # made up, not a valid check digit
 
 
-def item(n, code, qcom="1.0000", vun="2.2900000000", vprod="2.29", cfop="5102", n_attr=True):
+def item(n, code, qcom="1.0000", vun="3.1000000000", vprod="3.10", cfop="5102", n_attr=True):
     attr = f' nItem="{n}"' if n_attr else ""
     return (f"<det{attr}><prod><cProd>{code}</cProd><CFOP>{cfop}</CFOP><qCom>{qcom}</qCom>"
             f"<vUnCom>{vun}</vUnCom><vProd>{vprod}</vProd></prod></det>")
 
 
-def totals(vnf="26.05", vicms="4.69", vpis="0.43", vcofins="1.98", vdesc="0.00",
-           vprod="26.05", vbc="26.05"):
+def totals(vnf="20.50", vicms="3.69", vpis="0.34", vcofins="1.56", vdesc="0.00",
+           vprod="20.50", vbc="20.50"):
     parts = {"vBC": vbc, "vICMS": vicms, "vProd": vprod, "vDesc": vdesc, "vPIS": vpis,
              "vCOFINS": vcofins, "vNF": vnf}
     body = "".join(f"<{k}>{v}</{k}>" for k, v in parts.items() if v is not None)
@@ -39,13 +39,13 @@ def pag(*tenders):
                              for t, v in tenders) + "</pag>"
 
 
-def sale(nnf="617", serie="2", dh="2020-07-24T12:09:25-03:00", items=None, tot=None,
+def sale(nnf="842", serie="4", dh="2021-05-18T08:31:47-03:00", items=None, tot=None,
          pays=None, prot=("100", "Autorizado o uso da NF-e"), wrapped=True, key=KEY44,
          issuer=CNPJ):
     items = items if items is not None else (
-        item(1, "0000000000042") + item(2, "0000000000042", "24.0000", "0.9900000000", "23.76"))
+        item(1, "0000000000042") + item(2, "0000000000042", "12.0000", "1.4500000000", "17.40"))
     tot = tot if tot is not None else totals()
-    pays = pays if pays is not None else pag(("01", "26.05"))
+    pays = pays if pays is not None else pag(("01", "20.50"))
     inf = (f'<infNFe versao="4.00" Id="NFe{key}"><ide><serie>{serie}</serie><nNF>{nnf}</nNF>'
            f"<dhEmi>{dh}</dhEmi></ide><emit><CNPJ>{issuer}</CNPJ></emit>{items}{tot}{pays}"
            f"</infNFe>")
@@ -59,9 +59,9 @@ def sale(nnf="617", serie="2", dh="2020-07-24T12:09:25-03:00", items=None, tot=N
             f"{protocol}</nfeProc>")
 
 
-def void(nini="617", nfin=None, serie="2", dh="2020-07-25T08:00:00-03:00"):
+def void(nini="842", nfin=None, serie="4", dh="2021-05-19T10:15:00-03:00"):
     nfin = nfin or nini
-    return (f'<ProcInutNFe><retInutNFe><infInut Id="ID2620000000000000016500200000061700000061'
+    return (f'<ProcInutNFe><retInutNFe><infInut Id="ID2620000000000000016500200000084200000061'
             f'7"><serie>{serie}</serie><nNFIni>{nini}</nNFIni><nNFFin>{nfin}</nNFFin>'
             f"<dhRecbto>{dh}</dhRecbto></infInut></retInutNFe></ProcInutNFe>")
 
@@ -78,7 +78,7 @@ def inputs_for(spark: SparkSession, payloads: list, products=None, profiles=None
     profiles = profiles if profiles is not None else [
         (TENANT, 1, "5102", "00", "01", Decimal("18.0000"), Decimal("1.6500"),
          Decimal("7.6000"), "21041011", None)]
-    polled = datetime(2020, 7, 24, 16, 0, tzinfo=timezone.utc)
+    polled = datetime(2021, 5, 18, 12, 0, tzinfo=timezone.utc)
     envelopes = []
     for i, p in enumerate(payloads, start=1):
         nfce = p if (p is None or not p.lstrip().startswith("<")) else b64(p)

@@ -78,12 +78,12 @@ def event(key, kind="110111"):
 def test_cancellation_events_name_live_sales(spark):
     other = KEY44[:-1] + "5"  # made up
     inputs = inputs_for(spark, [
-        event(KEY44), sale(), event(KEY44), sale(nnf="618", key=other), event(other, "110110"), event(""),
+        event(KEY44), sale(), event(KEY44), sale(nnf="843", key=other), event(other, "110110"), event(""),
         "<procEventoNFe><evento/></procEventoNFe>", "procEventoNFe", None])
     ledger = ledger_of(inputs, payload=False)
     events = cancellation_events(route_envelopes(inputs.envelopes, routes_of(inputs)))
     assert [(r.documento, r.chave, r.events) for r in unapplied_cancellations(
-        ledger.headers, ledger.archive, events).collect()] == [("000617", KEY44, 2)]
+        ledger.headers, ledger.archive, events).collect()] == [("000842", KEY44, 2)]
     # A redelivery of the same envelopes changes nothing.
     again = unapplied_cancellations(ledger.headers, ledger.archive, events.unionByName(events)).collect()
     assert [r.events for r in again] == [2]

@@ -26,18 +26,18 @@ def reasons(spark, payloads, **kw):
 def test_golden_sale(spark):
     _, led = run(spark, [R.sale()])
     (h,) = led.headers.collect()
-    assert (h.documento, h.caixa, h.numccf, h.cfop) == ("000617", "002", "617", "5102")
-    assert (h.valor, h.estadual, h.federal) == (Decimal("26.05"), Decimal("4.69"), Decimal("2.41"))
-    assert h.data == datetime(2020, 7, 24, 12, 9, 25) and h.cancelado is False
+    assert (h.documento, h.caixa, h.numccf, h.cfop) == ("000842", "004", "842", "5102")
+    assert (h.valor, h.estadual, h.federal) == (Decimal("20.50"), Decimal("3.69"), Decimal("1.90"))
+    assert h.data == datetime(2021, 5, 18, 8, 31, 47) and h.cancelado is False
     lines = {r.item: r for r in led.lines.collect()}
-    assert lines[1].qtd == Decimal("1.0000") and lines[1].subtotal == Decimal("2.29")
-    assert lines[1].vlricms == Decimal("0.4122")
-    assert lines[1].vlrpis == Decimal("0.037785") and lines[1].vlrcofins == Decimal("0.17404")
-    assert lines[2].qtd == Decimal("24.0000") and lines[2].vlricms == Decimal("4.2768")
-    assert lines[2].vlrpis == Decimal("0.39204") and lines[2].vlrcofins == Decimal("1.80576")
+    assert lines[1].qtd == Decimal("1.0000") and lines[1].subtotal == Decimal("3.10")
+    assert lines[1].vlricms == Decimal("0.558")
+    assert lines[1].vlrpis == Decimal("0.05115") and lines[1].vlrcofins == Decimal("0.2356")
+    assert lines[2].qtd == Decimal("12.0000") and lines[2].vlricms == Decimal("3.132")
+    assert lines[2].vlrpis == Decimal("0.2871") and lines[2].vlrcofins == Decimal("1.3224")
     (p,) = led.payments.collect()
-    assert (p.ntef, p.idfinalizadora, p.descricaofin, p.valor) == (1, 1, "Dinheiro", Decimal("26.05"))
-    assert (p.data, p.hora) == (date(2020, 7, 24), "12:09:25")
+    assert (p.ntef, p.idfinalizadora, p.descricaofin, p.valor) == (1, 1, "Dinheiro", Decimal("20.50"))
+    assert (p.data, p.hora) == (date(2021, 5, 18), "08:31:47")
     (a,) = led.archive.collect()
     assert a.chave == R.KEY44 and a.status == "100"
 
@@ -45,7 +45,7 @@ def test_golden_sale(spark):
 def test_void_after_sale(spark):
     _, led = run(spark, [R.sale(), R.void()])
     (h,) = led.headers.collect()
-    assert h.cancelado is True and h.canrejeicao is False and h.valor == Decimal("26.05")
+    assert h.cancelado is True and h.canrejeicao is False and h.valor == Decimal("20.50")
     assert led.lines.count() == 2
     assert led.payments.count() == 0
     (a,) = led.archive.collect()
@@ -138,7 +138,7 @@ def test_single_item_numbered_one_and_duplicate_numbers(spark):
                  + R.item(1, "0000000000042", vprod="7.00"))
     _, led = run(spark, [single, dup])
     got = {(r.numccf, r.item): r.subtotal for r in led.lines.collect()}
-    assert got == {("1", 1): Decimal("2.29"), ("2", 1): Decimal("5.00")}
+    assert got == {("1", 1): Decimal("3.10"), ("2", 1): Decimal("5.00")}
 
 
 def test_unknown_products_keep_header(spark):
@@ -148,9 +148,9 @@ def test_unknown_products_keep_header(spark):
 
 
 def test_wrapping_numbers_stay_apart(spark):
-    _, led = run(spark, [R.sale(nnf="617"), R.sale(nnf="1000617")])
+    _, led = run(spark, [R.sale(nnf="842"), R.sale(nnf="1000842")])
     got = sorted((r.documento, r.numccf) for r in led.headers.collect())
-    assert got == [("000617", "1000617"), ("000617", "617")]
+    assert got == [("000842", "1000842"), ("000842", "842")]
 
 
 def test_quote_in_code_is_plain_data(spark):
@@ -185,9 +185,9 @@ def test_wall_clock_is_never_moved_through_utc(spark, dh, day, hour):
 
 def test_access_key_fields_must_fit_their_width(spark):
     from razao.functions.fiscal import access_key_checks
-    # made-up keys: model 65, series 002 / 1000, number 000000617
-    key = "2620071122233300018165002000000617100000001"
-    rows = [(key + "0", "2", "617"), (key + "0", "1000", "617"), (key + "0", "2", "1000000617")]
+    # made-up keys: model 65, series 002 / 1000, number 000000842
+    key = "2620071122233300018165002000000842100000001"
+    rows = [(key + "0", "2", "842"), (key + "0", "1000", "842"), (key + "0", "2", "1000000842")]
     df = spark.createDataFrame(rows, "chave string, serie string, nnf string")
     checks = access_key_checks("chave", "serie", "nnf")
     got = [r[0] for r in df.select(checks["fields_ok"]).collect()]

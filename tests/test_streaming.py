@@ -124,7 +124,7 @@ def test_compaction_changes_nothing_that_readers_see(spark, folder, batch, tmp_p
 
 @pytest.mark.parametrize("cuts", [[0, 5], [0, 1, 5], [0, 2, 3, 5]])
 def test_rejects_and_acknowledgements_do_not_depend_on_the_split(spark, tmp_path, cuts):
-    inputs = inputs_for(spark, ["<broken", sale(), sale(nnf="618"), sale(nnf="618"), void(nini="617")])
+    inputs = inputs_for(spark, ["<broken", sale(), sale(nnf="843"), sale(nnf="843"), void(nini="842")])
     # Deliveries 1 and 2 share an id and only the second is accepted; 3 and 4 share one and both are.
     inputs = inputs.with_envelopes(inputs.envelopes.withColumn("envelope_id", F.element_at(
         F.array(*map(F.lit, ["a", "a", "b", "b", "c"])), F.col("seq").cast("int"))))
