@@ -70,7 +70,7 @@ REMARKS = ["", "The driver needs a valid license.", "She asked for permission to
            "You may not use this file before noon.", "The hotel is licensed to sell wine.",
            "All rights of the child are reserved for the next chapter.", "The commons need creative people."]
 
-SAMPLE_PARAGRAPHS = 6_000       # about as many paragraphs of the documents teach the unknown class
+SAMPLE_PARAGRAPHS = 3_000       # about as many paragraphs of the documents teach the unknown class
 HELD_OUT = 0.3                  # of the examples, which calibrate instead of teaching
 LEAST_PROBABILITY = 0.5         # that a family is right; below, a paragraph is unknown
 LEAST_CLAUSE = 0.8              # of a clause's words and word pairs; names have to be complete
@@ -155,12 +155,12 @@ def train_classifier(documents: DataFrame, templates: Column) -> tuple[
     The vocabulary is that of the composed sentences. The calibration comes
     from examples that the classifier has not seen.
     """
-    examples = examples_of(documents, templates).coalesce(4).cache()
+    examples = examples_of(documents, templates).repartition(4, "body").cache()
     vocabulary = CountVectorizer(inputCol="terms", outputCol="features", binary=True, minDF=2.0).fit(
         documents.sparkSession.createDataFrame(composed_examples(), "body string, label double").withColumn(
             "terms", word_pairs(F.col("body"))))
     rows = vocabulary.transform(examples)
-    model = LogisticRegression(maxIter=60, regParam=2e-4, elasticNetParam=0.5, family="multinomial").fit(
+    model = LogisticRegression(maxIter=40, regParam=2e-4, family="multinomial").fit(
         rows.filter("NOT held_out").select("features", "label"))
     unseen = best_family(model.transform(rows.filter("held_out"))).select(
         "raw", (F.col("number") == F.col("label")).cast("double").alias("right"))
