@@ -12,9 +12,10 @@
     After the catalog in ``DATA`` was corrected, make good what an earlier
     run left in quarantine, dropped or could not tax. ``--state`` is the
     ledger that the run started from, if any.
-``stream LANDING MASTERS OUT CHECKPOINT [--once]``
-    Keep the ledger in ``OUT`` current as envelope files land in ``LANDING``;
-    ``--once`` processes what has landed and stops.
+``stream LANDING MASTERS OUT CHECKPOINT [--once] [--responses]``
+    Keep the ledger in ``OUT`` current as envelope files land in ``LANDING``,
+    or with ``--responses`` the feed's JSON responses; ``--once`` processes
+    what has landed and stops.
 ``report NAME DATA [--out PATH]``
     Run one report job of ``razao.plans`` (e.g. ``daily_sales_by_company``)
     and show it, or write it as Parquet to ``PATH``. For ledger reports,
@@ -62,6 +63,7 @@ def main(argv: list[str] | None = None) -> None:
     for arg in ("landing", "masters", "out", "checkpoint"):
         st.add_argument(arg)
     st.add_argument("--once", action="store_true")
+    st.add_argument("--responses", action="store_true")
     st.add_argument("--files-per-batch", type=int, default=1)
     r = sub.add_parser("report")
     r.add_argument("name")
@@ -88,7 +90,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "stream":
         query = start_ledger_stream(spark, args.landing, args.masters, args.out,
                                     args.checkpoint, args.files_per_batch,
-                                    available_now=args.once)
+                                    available_now=args.once, responses=args.responses)
         query.awaitTermination()
     else:
         df = find_report(args.name)(spark, args.data)

@@ -36,8 +36,8 @@ from razao.operators import gate as gt
 from razao.operators import merge as mg
 from razao.operators.routing import company_routes
 from razao.session import work_dir
-from razao.sources.ledger_store import Ledger, path_exists, read_ledger, write_ledger, write_table
-from razao.sources.feed_responses import bad_response_files, response_envelopes
+from razao.sources.ledger_store import Ledger, path_exists, read_ledger, remove_folder, write_ledger, write_table
+from razao.sources.feed_responses import bad_response_files, deliveries_of, read_responses, response_envelopes
 from razao.sources.tables import Inputs
 
 # Columns of a gated document kept for the event builders.
@@ -196,10 +196,15 @@ def sync_responses(spark: SparkSession, masters: Inputs, landed: str, out_dir: s
     """Synchronise all companies from landed feed responses; ``masters`` gives the other tables.
 
     Responses that are not valid JSON are listed in ``out_dir/bad_responses``
-    and don't stop the run.
+    and don't stop the run. Each file is parsed once: the deliveries are
+    written to a work folder, which is removed when the run is done.
     """
-    write_table(bad_response_files(spark, landed), os.path.join(out_dir, "bad_responses"))
-    return run_sync(spark, masters.with_envelopes(response_envelopes(spark, landed)), out_dir, state_dir)
+    folder = work_dir(spark, "responses")
+    deliveries = write_table(deliveries_of(read_responses(spark, landed)), os.path.join(folder, "deliveries"))
+    write_table(bad_response_files(deliveries), os.path.join(out_dir, "bad_responses"))
+    result = run_sync(spark, masters.with_envelopes(response_envelopes(deliveries, folder)), out_dir, state_dir)
+    remove_folder(spark, folder)
+    return result
 
 
 def sync_company(spark: SparkSession, inputs: Inputs, tenant: str, serial: str,

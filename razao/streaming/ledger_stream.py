@@ -49,6 +49,7 @@ from razao.operators import merge as mg
 from razao.operators import reports as rp
 from razao.plans.ledger import STAGED_COLUMNS, LedgerEvents, routes_of
 from razao.schemas import SALE_KEY
+from razao.sources.feed_responses import bad_response_files, deliveries_of, response_envelopes, response_stream
 from razao.sources.ledger_store import Ledger, remove_folder
 from razao.sources.tables import Inputs, load_masters
 
@@ -71,6 +72,8 @@ SNAPSHOT_TABLES = {
     "archive": schemas.ARCHIVE_LEDGER,
 }
 SNAPSHOT_INDEX = "upto bigint"
+LAST_NUMBER = "seq bigint"
+BAD_RESPONSES = "file string, feed string, remote_id bigint, hour string"
 REJECT_KEY = ["seq", "tenant", "idempresa"]
 TOTALS_KEY = ["tenant", "idempresa", "day"]
 
@@ -208,6 +211,10 @@ class LedgerStreamJob:
         self.compact_every = compact_every
         self.written: set[int] = set()      # batches of this run whose folders are still there
 
+    def create(self, spark: SparkSession) -> None:
+        """Create the tables that the first batch reads."""
+        self.store.create(spark)
+
     def masters(self, spark: SparkSession, batch: DataFrame) -> Inputs:
         """Master tables re-read for this micro-batch, with the batch as envelopes."""
         return load_masters(spark, self.masters_dir, batch)
@@ -270,21 +277,53 @@ class LedgerStreamJob:
         _write(delta, store.batch_path("totals_delta", batch_id))
 
 
+class ResponseStreamJob(LedgerStreamJob):
+    """The same for landed feed responses, whose deliveries are numbered on from the batch before.
+
+    Each batch stores the last number it gave. A retried batch starts from its
+    predecessor's again, so it gives the same numbers.
+    """
+
+    def create(self, spark: SparkSession) -> None:
+        super().create(spark)
+        (spark.createDataFrame([(0,)], LAST_NUMBER).write.mode("ignore")
+         .parquet(self.store.batch_path("arrivals", -1)))
+        empty_frame(spark, BAD_RESPONSES).write.mode("ignore").parquet(self.store.batch_path("bad_responses", -1))
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark, store = batch.sparkSession, self.store
+        folder = store.batch_path("responses", batch_id)
+        deliveries = _staged(deliveries_of(batch), os.path.join(folder, "deliveries"))
+        bad = bad_response_files(deliveries)
+        if not bad.isEmpty():
+            _write(bad, store.batch_path("bad_responses", batch_id))
+        after = spark.read.schema(LAST_NUMBER).parquet(store.batch_path("arrivals", batch_id - 1)).first()[0]
+        envelopes = response_envelopes(deliveries, folder, after)
+        last = envelopes.agg(F.max("seq")).first()[0] or after
+        _write(spark.createDataFrame([(last,)], LAST_NUMBER), store.batch_path("arrivals", batch_id))
+        super().__call__(envelopes, batch_id)
+        remove_folder(spark, folder)
+
+
 def start_ledger_stream(spark: SparkSession, landing_dir: str, masters_dir: str, out_dir: str,
                         checkpoint_dir: str, files_per_batch: int = 1,
                         available_now: bool = True,
                         processing_time: str = "25 seconds",
-                        compact_every: int | None = 20) -> StreamingQuery:
+                        compact_every: int | None = 20, responses: bool = False) -> StreamingQuery:
     """Start the streaming ledger over ``landing_dir``.
 
+    It holds envelope files, or with ``responses`` the feed's JSON responses
+    as they landed, hour after hour.
+
     ``available_now`` processes what has landed and stops (tests, catch-up
     runs); otherwise the query polls on ``processing_time``, the schedule the
     feed is polled on. Every ``compact_every`` batches the ledger so far is
     written as a snapshot.
     """
-    job = LedgerStreamJob(masters_dir, out_dir, compact_every)
-    job.store.create(spark)
-    writer = (envelope_stream(spark, landing_dir, files_per_batch).writeStream
+    job = (ResponseStreamJob if responses else LedgerStreamJob)(masters_dir, out_dir, compact_every)
+    job.create(spark)
+    source = response_stream if responses else envelope_stream
+    writer = (source(spark, landing_dir, files_per_batch).writeStream
               .foreachBatch(job)
               .option("checkpointLocation", checkpoint_dir))
     writer = (writer.trigger(availableNow=True) if available_now
@@ -304,6 +343,11 @@ def stream_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
     return store.rows_so_far(spark, "rejects", snapshot=store.latest_snapshot(spark)).dropDuplicates(REJECT_KEY)
 
 
+def stream_bad_responses(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Response files so far that were not valid JSON."""
+    return spark.read.schema(BAD_RESPONSES).parquet(LedgerStore(out_dir).path("bad_responses"))
+
+
 def stream_acks(spark: SparkSession, out_dir: str) -> DataFrame:
     """Envelopes to confirm so far: stored, and rejected in no batch.
 

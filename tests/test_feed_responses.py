@@ -6,9 +6,13 @@ import json
 import os
 from datetime import datetime, timezone
 
+import pytest
+
 from razao.plans.ledger import sync_responses
-from razao.sources.feed_responses import bad_response_files, read_feed_responses, response_envelopes
-from tests.receipts import REMOTE, b64, inputs_for, sale
+from razao.sources.feed_responses import (bad_response_files, deliveries_of, read_feed_responses, read_responses,
+                                          response_envelopes)
+from razao.streaming import ledger_stream as ls
+from tests.receipts import REMOTE, b64, inputs_for, sale, void
 
 
 def land(root, feed, remote_id, hour, text):
@@ -32,7 +36,7 @@ def test_responses_read_with_positions_and_bad_files_listed(spark, tmp_path):
         ("authorized", 7, 0, "a1", "QQ=="), ("authorized", 7, 1, "a2", "Qg=="),
         ("authorized", 7, 2, "a1", "QQ==")]
     assert all(r[2] == hour for r in rows)
-    bad = bad_response_files(spark, root).collect()
+    bad = bad_response_files(deliveries_of(read_responses(spark, root))).collect()
     assert [(b.feed, b.remote_id, b.hour) for b in bad] == [("treated", 8, "2026-03-02 09")]
 
 
@@ -51,12 +55,13 @@ def test_deliveries_are_numbered_by_arrival(spark, tmp_path):
     second = os.path.join(root, "feed=authorized", "remote_id=7", "hour=2026-03-01 14", "second.json")
     with open(second, "w") as f:
         f.write(body("a3"))
-    rows = response_envelopes(spark, root).collect()
+    deliveries = deliveries_of(read_responses(spark, root))
+    rows = response_envelopes(deliveries, str(tmp_path / "first")).collect()
     assert [r.envelope_id for r in sorted(rows, key=lambda r: r.seq)] == [
         "first", "a1", "b1", "a2", "b2", "a3", "b3", "c1", "c2"]
     assert len({r.seq for r in rows}) == len(rows)
-    assert {r.envelope_id: r.seq for r in response_envelopes(spark, root).collect()} == {
-        r.envelope_id: r.seq for r in rows}
+    again = response_envelopes(deliveries, str(tmp_path / "again"), after=100).collect()
+    assert {r.envelope_id: r.seq for r in again} == {r.envelope_id: r.seq + 100 for r in rows}
 
 
 def test_responses_reach_the_four_tables(spark, tmp_path):
@@ -69,3 +74,40 @@ def test_responses_reach_the_four_tables(spark, tmp_path):
     assert [(r.envelope_id, r.reason) for r in run.rejects.collect()] == [("e2", "bad_payload")]
     assert [r.envelope_id for r in run.acks.collect()] == ["e1"]
     assert spark.read.parquet(str(tmp_path / "out" / "bad_responses")).count() == 1
+
+
+@pytest.fixture(scope="module")
+def landed(spark, tmp_path_factory):
+    """Five made-up responses that landed hour after hour, one of them broken, and what a batch run makes of them."""
+    root = tmp_path_factory.mktemp("responses")
+    inputs = inputs_for(spark, [])
+    for table in ("tenants", "empresa", "configcaixa", "company_directory", "produto", "produtoimp", "ack_log"):
+        getattr(inputs, table).write.parquet(str(root / "masters" / f"{table}.parquet"))
+    polls = [[sale(), sale(nnf="843")], [void(nini="842"), "<broken"], None, [sale(nnf="843"), sale(nnf="844")],
+             [void(nini="844"), sale(nnf="845")]]
+    for number, payloads in enumerate(polls):
+        hour = f"2021-05-18 {number + 10}"
+        land(str(root / "landed"), "authorized", REMOTE, hour, '{"dados": [' if payloads is None else json.dumps(
+            {"dados": [{"id": f"e{number}-{i}", "nfce": b64(p)} for i, p in enumerate(payloads)]}))
+        file = root / "landed" / "feed=authorized" / f"remote_id={REMOTE}" / f"hour={hour}" / "response.json"
+        os.utime(file, (1_600_000_000 + number, 1_600_000_000 + number))
+    run = sync_responses(spark, inputs, str(root / "landed"), str(root / "out"))
+    return root, contents(run.ledger), sorted(r.envelope_id for r in run.rejects.collect())
+
+
+def contents(ledger):
+    return {name: sorted(map(str, table.select(sorted(table.columns)).collect()))
+            for name, table in ledger.tables().items()}
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 2, 5])
+def test_streamed_responses_give_the_ledger_of_a_batch_run(spark, landed, tmp_path, files_per_batch):
+    root, ledger, rejects = landed
+    out = str(tmp_path / "out")
+    ls.start_ledger_stream(spark, str(root / "landed"), str(root / "masters"), out, str(tmp_path / "checkpoint"),
+                           files_per_batch, compact_every=2, responses=True).awaitTermination()
+    assert contents(ls.stream_ledger(spark, out)) == ledger
+    assert len(ledger["venda"]) == 4
+    assert sorted(r.envelope_id for r in ls.stream_rejects(spark, out).collect()) == rejects == ["e1-1"]
+    assert [r.hour for r in ls.stream_bad_responses(spark, out).collect()] == ["2021-05-18 12"]
+    assert not os.listdir(f"{out}/responses")
