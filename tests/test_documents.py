@@ -8,6 +8,7 @@ from decimal import Decimal
 
 import pytest
 
+from razao.operators.documents import parse_documents
 from razao.plans import documents
 from tests.conftest import data_dir
 from tests.row_model import DIGITS, Model, child, dot_dec, local, pad, real_dt, sale_inf, text
@@ -41,6 +42,18 @@ def test_parse_and_classify(spark, model):
     assert bag(documents.classify_documents(spark, model.data_dir).collect()) == bag(kinds)
 
 
+# Made up for the test: the root's name inside other names, in elements of its own, and in tags that don't match.
+MARKUP = {"<a><ab></ab></a>": "a", "<a><b><a/></b></a>": "a", "<a><a></a></a>": "a", "<p:a><a/></p:a>": "a",
+          "<a x='/>'></a>": "a", "<a/>": "a", "<a/></a>": None, "<a/><b></a>": None, "<a></a><a></a>": None,
+          "<a></a></a>": None, "<a><b></b>": None, "<a></a>x": None}
+
+
+def test_root_ends_with_the_last_tag(spark):
+    parsed = parse_documents(spark.createDataFrame([(x,) for x in MARKUP], "xml string"))
+    assert {r.xml: r.root for r in parsed.collect()} == MARKUP
+    assert {r.xml for r in parsed.where("malformed").collect()} == {x for x, root in MARKUP.items() if root is None}
+
+
 def test_field_readers(spark, model):
     numbers, times, cfops, federal, status = [], [], [], [], []
     for seq, (e, xml, kind, root, _) in model.docs.items():
