@@ -40,6 +40,16 @@ def test_responses_read_with_positions_and_bad_files_listed(spark, tmp_path):
     assert [(b.feed, b.remote_id, b.hour) for b in bad] == [("treated", 8, "2026-03-02 09")]
 
 
+def test_folders_name_the_feed_wherever_the_read_starts(spark, tmp_path):
+    root = str(tmp_path / "landed")
+    # feeds, with characters that folder names escape, and the envelope are made up for the test
+    for feed in ("authorized", "tr%2Feated+é"):
+        land(root, feed, 7, "2026-03-01 14", json.dumps({"dados": [{"id": "a1", "nfce": "QQ=="}]}))
+    for path in (root, f"{root}/feed=*/remote_id=7"):
+        rows = read_responses(spark, path).select("feed", "remote_id", "hour").collect()
+        assert sorted(map(tuple, rows)) == [("authorized", 7, "2026-03-01 14"), ("tr/eated+é", 7, "2026-03-01 14")]
+
+
 def test_deliveries_are_numbered_by_arrival(spark, tmp_path):
     root = str(tmp_path / "landed")
     # envelope ids are made up for the test
