@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from razao import schemas
+from razao.functions import fiscal
 from razao.functions.frames import checked_broadcast, conform
 from razao.operators import events as ev
 from razao.operators import gate as gt
@@ -25,7 +26,8 @@ from razao.operators import merge as mg
 from razao.operators.documents import SALE_KINDS, read_documents
 from razao.plans.ledger import STAGED_COLUMNS, FoldedLedger, LedgerEvents, staged
 from razao.schemas import SALE_KEY
-from razao.sources.ledger_store import Ledger, read_ledger, vendamov_rows, write_ledger, write_table
+from razao.sources.ledger_store import (Ledger, ledger_rows, read_ledger, read_ledger_tables, vendamov_rows,
+                                        write_ledger_tables, write_table)
 from razao.sources.tables import Inputs
 
 REJECTED = "seq bigint, idempresa bigint, feed string, envelope_id string, reason string, nfce string, tenant string"
@@ -53,6 +55,20 @@ def _of_tenants(table: DataFrame, rows: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------- rejected receipts
 
+def _with_sales_replaced(stored: dict[str, DataFrame], new: Ledger, touched: DataFrame) -> dict[str, DataFrame]:
+    """Stored tables of the tenants in ``touched``, with the sales in it taken from ``new``.
+
+    Stored rows are found by their sale id and stay in their tasks: the archive's payloads are not shuffled.
+    """
+    tables = {}
+    for name, rows in ledger_rows(new).items():
+        sale = "id" if name == "venda" else "idvenda"
+        ids = checked_broadcast(touched.select("tenant", fiscal.sale_id(*SALE_KEY).alias(sale)))
+        tables[name] = staged(_of_tenants(stored[name], touched).join(ids, ["tenant", sale], "left_anti")
+                              .unionByName(rows.repartitionByRange("tenant", sale)))
+    return tables
+
+
 def _lines_with_place(lines: DataFrame, items: DataFrame) -> DataFrame:
     """Stored lines with ``seq`` and ``pos`` of the item that wrote them, null if its document isn't at hand."""
     places = (items.withColumnRenamed("cprod", "codproduto").groupBy(*LINE_KEY, "codproduto")
@@ -92,16 +108,16 @@ def retry_quarantine(spark: SparkSession, inputs: Inputs, run_dir: str, state_di
     documents = spark.read.parquet(os.path.join(run_dir, "documents"))
     quarantine = spark.read.schema(REJECTED).parquet(quarantine_path)
     waiting = quarantine.where(F.col("reason") == AMBIGUOUS).select(*gt.ROUTED_KEY)
-    gated = staged(gt.apply_gate(documents.join(waiting, gt.ROUTED_KEY, "left_semi"), inputs.produto,
+    gated = staged(gt.apply_gate(documents.join(checked_broadcast(waiting), gt.ROUTED_KEY, "left_semi"), inputs.produto,
                                  inputs.produtoimp, staged).select(*STAGED_COLUMNS))
     recovered = ev.accepted(gated).dropDuplicates(gt.ROUTED_KEY)
     added = staged(ev.header_events(recovered).select("seq", *SALE_KEY))
     if added.isEmpty():
         return Repair(read_ledger(spark, ledger_path), added, quarantine)
 
-    touched = added.select(*SALE_KEY).distinct()
+    touched = checked_broadcast(added.select(*SALE_KEY).distinct())
     history = staged(documents.where("doc_reason IS NULL")
-                     .join(quarantine.select(*gt.ROUTED_KEY), gt.ROUTED_KEY, "left_anti")
+                     .join(checked_broadcast(quarantine.select(*gt.ROUTED_KEY)), gt.ROUTED_KEY, "left_anti")
                      .withColumn("reason", F.lit(None).cast("string"))
                      .select(*STAGED_COLUMNS, *ev.sale_key_columns())
                      .join(touched, SALE_KEY, "left_semi").select(*STAGED_COLUMNS))
@@ -112,10 +128,7 @@ def retry_quarantine(spark: SparkSession, inputs: Inputs, run_dir: str, state_di
     stored = read_ledger(spark, ledger_path)
     state = only_touched(read_ledger(spark, state_dir)) if state_dir else None
     again = _folded_again(history, recovered, inputs, only_touched(stored), state)
-    write_ledger(Ledger(*[
-        staged(_of_tenants(old, added).join(touched, SALE_KEY, "left_anti").unionByName(new)
-               .repartitionByRange(*SALE_KEY))
-        for old, new in zip(stored.tables().values(), again.tables().values())]), ledger_path)
+    write_ledger_tables(_with_sales_replaced(read_ledger_tables(spark, ledger_path), again, touched), ledger_path)
 
     # A delivery is confirmed once none of its copies is in quarantine any more.
     rest = staged(quarantine.join(recovered.select(*gt.ROUTED_KEY), gt.ROUTED_KEY, "left_anti"))
