@@ -62,6 +62,14 @@ def test_line_break_after_base64_is_refused(spark):
     assert [r.xml is None for r in decode_payloads(rows).collect()] == [False, True]
 
 
+def test_only_standard_base64_is_decoded(spark):
+    # Texts made up for the test; the decoder itself takes white space and missing padding.
+    texts = {"": "", "TkZl": "NFe", "TkY=": "NF", "Tg==": "N", "Tg": None, "TkZ": None, "T===": None, "Tg==Tg==": None,
+             "TkZl    ": None, "Tk\nZl\r\n\t": None, "TkZlTkZ-": None, "TkZlTkZ\u00e9": None, "Tg= =": None}
+    rows = decode_payloads(spark.createDataFrame([(x,) for x in texts], "nfce string"))
+    assert {r.nfce: r.xml for r in rows.collect()} == texts
+
+
 def test_text_keeps_its_spaces(spark):
     xml = "<nfeProc><NFe><infNFe/></NFe><protNFe><infProt><xMotivo> ok </xMotivo></infProt></protNFe></nfeProc>"
     rows = spark.createDataFrame([(b64encode(xml.encode()).decode(),)], "nfce string")
