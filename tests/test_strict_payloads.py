@@ -5,6 +5,7 @@ from __future__ import annotations
 from base64 import b64encode
 from xml.etree import ElementTree
 
+from razao.functions.values import is_dot_decimal
 from razao.operators.documents import cancellation_events, decode_payloads, parse_documents
 
 
@@ -70,6 +71,13 @@ def test_only_standard_base64_is_decoded(spark):
     assert {r.nfce: r.xml for r in rows.collect()} == texts
 
 
+def test_numbers_fit_up_to_the_last_digit(spark):
+    values = {"999.99": True, "9999.994": True, "9999.995": False, "99999": False, "-9999.99": True, "000000001": True,
+              "1,5": False, "1e2": False, "": False, None: False}
+    rows = spark.createDataFrame([(x,) for x in values], "x string").select("x", is_dot_decimal("x", 6, 2).alias("fits"))
+    assert {r.x: r.fits for r in rows.collect()} == values
+
+
 def test_text_keeps_its_spaces(spark):
     xml = "<nfeProc><NFe><infNFe/></NFe><protNFe><infProt><xMotivo> ok </xMotivo></infProt></protNFe></nfeProc>"
     rows = spark.createDataFrame([(b64encode(xml.encode()).decode(),)], "nfce string")
