@@ -9,8 +9,8 @@ from datetime import datetime, timezone
 import pytest
 
 from razao.plans.ledger import sync_responses
-from razao.sources.feed_responses import (bad_response_files, deliveries_of, read_feed_responses, read_responses,
-                                          response_envelopes)
+from razao.sources.feed_responses import (bad_response_files, deliveries_of, many_files_per_task, read_feed_responses,
+                                          read_responses, response_envelopes)
 from razao.streaming import ledger_stream as ls
 from tests.receipts import REMOTE, b64, inputs_for, sale, void
 
@@ -50,6 +50,19 @@ def test_folders_name_the_feed_wherever_the_read_starts(spark, tmp_path):
         assert sorted(map(tuple, rows)) == [("authorized", 7, "2026-03-01 14"), ("tr/eated+é", 7, "2026-03-01 14")]
 
 
+def test_small_responses_are_stored_in_few_files(spark, tmp_path):
+    root, stored = str(tmp_path / "landed"), str(tmp_path / "stored")
+    # envelopes are made up for the test
+    for company in range(300):
+        land(root, "authorized", company, "2026-03-01 14", json.dumps({"dados": [{"id": f"a{company}", "nfce": "QQ=="}]}))
+    before = spark.conf.get("spark.sql.files.openCostInBytes")
+    with many_files_per_task(spark):
+        deliveries_of(read_responses(spark, root)).write.parquet(stored)
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == before
+    assert spark.read.parquet(stored).count() == 300
+    assert len([name for name in os.listdir(stored) if name.endswith(".parquet")]) <= 5
+
+
 def test_deliveries_are_numbered_by_arrival(spark, tmp_path):
     root = str(tmp_path / "landed")
     # envelope ids are made up for the test
