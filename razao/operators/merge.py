@@ -15,11 +15,13 @@ high-cardinality, so no single key can hold a large share of the events.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from razao import schemas
-from razao.functions.frames import conform
+from razao.functions.frames import BROADCAST_BYTE_LIMIT, conform, size_in_bytes
 from razao.schemas import SALE_KEY
 
 STATE_PHASE = 0
@@ -165,12 +167,34 @@ def merge_payments(events: DataFrame, voids: DataFrame,
 
 def merge_archive(events: DataFrame, state: DataFrame | None = None,
                   cluster: bool = False) -> DataFrame:
-    """Archive: the latest document of a sale key replaces every column."""
-    value_cols = [c for c in schemas.column_names(schemas.ARCHIVE_LEDGER) if c not in SALE_KEY]
+    """Archive: the latest document of a sale key replaces every column.
+
+    The payload is picked on its own, so that it is neither read nor shuffled
+    where only the other columns are asked for.
+    """
+    value_cols = [c for c in schemas.column_names(schemas.ARCHIVE_LEDGER) if c not in [*SALE_KEY, "nfxml"]]
     ev = _as_events(events, schemas.ARCHIVE_LEDGER, ["seq"])
     st = _as_state(state, schemas.ARCHIVE_LEDGER, ["seq"])
     rows = _clustered(ev if st is None else st.unionByName(ev), cluster)
     folded = rows.groupBy(*SALE_KEY).agg(
-        F.max_by(F.struct(*[F.col(c) for c in value_cols]), _order("seq")).alias("last"))
-    out = folded.select(*SALE_KEY, *[F.col("last")[c].alias(c) for c in value_cols])
+        F.max_by(F.struct(*[F.col(c) for c in value_cols]), _order("seq")).alias("last"),
+        F.max_by("nfxml", _order("seq")).alias("nfxml"))
+    out = folded.select(*SALE_KEY, *[F.col("last")[c].alias(c) for c in value_cols], "nfxml")
     return conform(out, schemas.ARCHIVE_LEDGER)
+
+
+def merge_stored_archive(events: DataFrame, state: DataFrame | None = None) -> DataFrame:
+    """The same archive from tables that are stored, and so are cheap to read twice.
+
+    Most sales have one document. Only those with several are folded; all other
+    documents stay in their tasks, so their payloads are not shuffled.
+    """
+    tables = [conform(df, schemas.ARCHIVE_LEDGER) for df in (events, state) if df is not None]
+    rows = reduce(DataFrame.unionByName, tables)
+    several = rows.groupBy(*SALE_KEY).agg(F.count(F.lit(1)).alias("documents")).where("documents > 1").select(*SALE_KEY)
+    if size_in_bytes(several) > BROADCAST_BYTE_LIMIT:
+        return merge_archive(events, state)
+    several = F.broadcast(several)
+    folded = merge_archive(events.join(several, SALE_KEY, "left_semi"),
+                           None if state is None else state.join(several, SALE_KEY, "left_semi"))
+    return rows.join(several, SALE_KEY, "left_anti").unionByName(folded)

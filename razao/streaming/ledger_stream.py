@@ -50,7 +50,7 @@ from razao.operators import reports as rp
 from razao.plans.ledger import STAGED_COLUMNS, LedgerEvents, routes_of
 from razao.schemas import SALE_KEY
 from razao.sources.feed_responses import bad_response_files, deliveries_of, response_envelopes, response_stream
-from razao.sources.ledger_store import Ledger, remove_folder
+from razao.sources.ledger_store import CODEC, Ledger, remove_folder
 from razao.sources.tables import Inputs, load_masters
 
 EVENT_TABLES = {
@@ -175,7 +175,10 @@ class LedgerStore:
         if self.latest_snapshot(spark) == upto:
             return
         previous = self.latest_snapshot(spark, before=upto)
-        ledger = self.fold(spark, upto=upto, snapshot=previous)
+        ledger = self.fold(spark, upto=upto, snapshot=previous, tables=("headers", "lines", "payments"))
+        ledger.archive = mg.merge_stored_archive(
+            self.batches_between(spark, "archive", previous, upto),
+            None if previous is None else self.read_snapshot(spark, previous).archive)
         frames = {name: getattr(ledger, name) for name in SNAPSHOT_TABLES}
         frames["rejects"] = self.rows_so_far(spark, "rejects", upto, previous).dropDuplicates(REJECT_KEY)
         frames["acks"] = self.rows_so_far(spark, "acks", upto, previous).distinct()
@@ -187,7 +190,7 @@ class LedgerStore:
 
 
 def _write(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").option("compression", CODEC).parquet(path)
 
 
 def sum_totals(changes: DataFrame) -> DataFrame:

@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from razao.operators import reports as rp
+from razao.operators.events import archive_events
 from razao.operators.gate import ack_outbox, rejected_documents
-from razao.plans.ledger import gate, ledger_of
+from razao.operators.merge import merge_archive, merge_stored_archive
+from razao.plans.ledger import gate, ledger_of, staged
 from razao.sources.tables import load_inputs, read_table
 from razao.streaming import ledger_stream as ls
 from tests.conftest import data_dir
@@ -139,3 +141,17 @@ def test_rejects_and_acknowledgements_do_not_depend_on_the_split(spark, tmp_path
     wanted = rejected_documents(gated)
     assert rows(ls.stream_rejects(spark, job.store.root).select(wanted.columns)) == rows(wanted)
     assert wanted.count() == 1
+
+
+def test_stored_archives_fold_only_sales_with_several_documents(spark, capsys):
+    # receipts are made up for the test
+    inputs = inputs_for(spark, [sale(nnf="841"), sale(nnf="842"), sale(nnf="842"), void(nini="841"), sale(nnf="844")])
+    events = staged(archive_events(gate(inputs)))
+    wanted = rows(merge_archive(events))
+    assert len(wanted) == 3
+    assert rows(merge_stored_archive(events)) == wanted
+    for cut in (1, 2, 4):
+        state = staged(merge_archive(events.where(F.col("seq") <= cut)))
+        assert rows(merge_stored_archive(events.where(F.col("seq") > cut), state)) == wanted
+    merge_archive(events).select("status").explain()
+    assert "nfxml" not in capsys.readouterr().out
