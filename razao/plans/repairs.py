@@ -26,8 +26,8 @@ from razao.operators import merge as mg
 from razao.operators.documents import SALE_KINDS, read_documents
 from razao.plans.ledger import STAGED_COLUMNS, FoldedLedger, LedgerEvents, staged
 from razao.schemas import SALE_KEY
-from razao.sources.ledger_store import (Ledger, ledger_rows, read_ledger, read_ledger_tables, vendamov_rows,
-                                        write_ledger_tables, write_table)
+from razao.sources.ledger_store import (Ledger, ledger_rows, read_ledger, read_ledger_tables, small_payload_tasks,
+                                        vendamov_rows, write_ledger_tables, write_table)
 from razao.sources.tables import Inputs
 
 REJECTED = "seq bigint, idempresa bigint, feed string, envelope_id string, reason string, nfce string, tenant string"
@@ -156,10 +156,15 @@ def backfill_dropped_lines(spark: SparkSession, inputs: Inputs, run_dir: str) ->
     appended, so stored files stay as they are.
     """
     ledger_path = os.path.join(run_dir, "ledger")
-    stored = read_ledger(spark, ledger_path)
-    archived = stored.archive.select("tenant", "idempresa", F.col("nfxml").alias("nfce"), "chave")
-    documents = staged(read_documents(archived).where(F.col("doc_reason").isNull() & F.col("kind").isin(*SALE_KINDS))
-                       .drop("nfce").withColumn("seq", F.monotonically_increasing_id()))
+    stored, tables = read_ledger(spark, ledger_path), read_ledger_tables(spark, ledger_path)
+    archived = tables["vendaxml"].select("tenant", "idvenda", F.col("nfxml").alias("nfce"), "chave")
+    companies = tables["venda"].select("tenant", F.col("id").alias("idvenda"), "idempresa")
+    # Joined after parsing, so that a large ledger shuffles the parsed fields and not the payloads.
+    with small_payload_tasks(spark):
+        documents = staged(read_documents(archived)
+                           .where(F.col("doc_reason").isNull() & F.col("kind").isin(*SALE_KINDS))
+                           .drop("nfce").join(companies, ["tenant", "idvenda"])
+                           .withColumn("seq", F.monotonically_increasing_id()))
     gated = gt.apply_gate(documents, inputs.produto, inputs.produtoimp, staged)
     missing = ev.explode_items(gated).join(stored.lines.select(*LINE_KEY), LINE_KEY, "left_anti")
     added = staged(mg.merge_lines(ev.sale_lines(missing, inputs.produto, inputs.produtoimp), cluster=True))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from razao.plans import repairs
 from razao.plans.ledger import run_sync
 from razao.schemas import SALE_KEY
+from razao.sources.ledger_store import small_payload_tasks, vendaxml_rows, write_ledger_tables
 from razao.sources.tables import load_inputs
 from tests.conftest import data_dir
 from tests.row_model import Model, attr, child, children, decode, parse, sale_inf, text
@@ -102,3 +103,18 @@ def test_late_profiles_tax_stored_lines(spark, right, tmp_path):
     after = bags(result)
     assert after.pop("vendamov").total() == before.pop("vendamov").total() and after == before
     assert repairs.backfill_line_taxes(spark, inputs, str(tmp_path)).added.isEmpty()
+
+
+def test_archived_payloads_of_one_file_are_parsed_in_many_tasks(spark, tmp_path):
+    # Made up for the test: payloads of random hex digits, which hardly compress.
+    noise = F.concat(*[F.sha2(F.concat("id", F.lit(f"-{i}")), 512) for i in range(400)])
+    archive = spark.range(600).coalesce(1).select(
+        F.lit("t").alias("tenant"), F.lit(1).cast("bigint").alias("idempresa"),
+        F.col("id").cast("string").alias("documento"), F.lit("001").alias("caixa"),
+        F.col("id").cast("string").alias("numccf"), F.lit(None).cast("timestamp_ntz").alias("datanf"),
+        *[F.lit("").alias(c) for c in ("chave", "status", "motivo")], noise.alias("nfxml"))
+    write_ledger_tables({"vendaxml": vendaxml_rows(archive)}, str(tmp_path))
+    stored = spark.read.parquet(f"{tmp_path}/vendaxml")
+    with small_payload_tasks(spark):
+        tasks = stored.groupBy(F.spark_partition_id()).agg(F.count("nfxml").alias("n")).collect()
+    assert len(tasks) > 1 and sum(r.n for r in tasks) == 600
