@@ -27,7 +27,7 @@ from razao.operators.documents import SALE_KINDS, read_documents
 from razao.plans.ledger import STAGED_COLUMNS, FoldedLedger, LedgerEvents, staged
 from razao.schemas import SALE_KEY
 from razao.sources.ledger_store import (Ledger, ledger_rows, read_ledger, read_ledger_tables, small_payload_tasks,
-                                        vendamov_rows, write_ledger_tables, write_table)
+                                        vendamov_rows, with_sale_key, write_ledger_tables, write_table)
 from razao.sources.tables import Inputs
 
 REJECTED = "seq bigint, idempresa bigint, feed string, envelope_id string, reason string, nfce string, tenant string"
@@ -186,20 +186,23 @@ def backfill_line_taxes(spark: SparkSession, inputs: Inputs, run_dir: str) -> Re
     that have some get their line table written anew.
     """
     ledger_path = os.path.join(run_dir, "ledger")
-    lines = read_ledger(spark, ledger_path).lines
+    tables = read_ledger_tables(spark, ledger_path)
+    lines, line_id = tables["vendamov"], ["tenant", "idvenda", "item"]
     untaxed = reduce(lambda a, b: a & b, [F.col(c).isNull() for c in PROFILE])
-    profiles = gt.join_tax_profiles(inputs.produto, inputs.produtoimp).groupBy("tenant", "codproduto").agg(
+    profiles = staged(gt.join_tax_profiles(inputs.produto, inputs.produtoimp).groupBy("tenant", "codproduto").agg(
         F.count(F.lit(1)).alias("catalog_rows"),
-        F.any_value(F.struct(*[F.col(theirs).alias(ours) for ours, theirs in PROFILE.items()])).alias("profile"))
-    found = lines.where(untaxed).join(checked_broadcast(profiles), ["tenant", "codproduto"])
+        F.any_value(F.struct(*[F.col(theirs).alias(ours) for ours, theirs in PROFILE.items()])).alias("profile")))
+    found = staged(lines.where(untaxed).join(checked_broadcast(profiles), ["tenant", "codproduto"]))
     filled = found.where("catalog_rows = 1").withColumns({c: F.col("profile")[c] for c in PROFILE}).where(~untaxed)
-    changed = staged(conform(filled.withColumns(
-        {tax: ev.line_tax(F.col(rate), F.col("subtotal")) for tax, rate in TAXES.items()}), schemas.LINE_LEDGER))
-    left_out = write_table(found.where("catalog_rows > 1").select(*LINE_KEY, "codproduto", "catalog_rows"),
-                           os.path.join(run_dir, "untaxed_lines"))
+    changed = filled.withColumns(
+        {tax: ev.line_tax(F.col(rate), F.col("subtotal")) for tax, rate in TAXES.items()}).select(*lines.columns)
+    left_out = write_table(with_sale_key(found.where("catalog_rows > 1"), tables["venda"])
+                           .select(*LINE_KEY, "codproduto", "catalog_rows"), os.path.join(run_dir, "untaxed_lines"))
     if not changed.isEmpty():
-        whole = staged(_of_tenants(lines, changed).join(changed.select(*LINE_KEY), LINE_KEY, "left_anti")
-                       .unionByName(changed).repartitionByRange(*SALE_KEY))
-        (vendamov_rows(whole).sortWithinPartitions("tenant").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("tenant").parquet(os.path.join(ledger_path, "vendamov")))
-    return Repair(read_ledger(spark, ledger_path), changed, left_out)
+        # Taxed lines can't change, so only the others are compared.
+        whole = _of_tenants(lines, changed)
+        others = whole.where(untaxed).join(changed.select(*line_id), line_id, "left_anti").unionByName(changed)
+        write_ledger_tables({"vendamov": staged(whole.where(~untaxed).unionByName(others)
+                                                .repartitionByRange("tenant", "idvenda"))}, ledger_path)
+    return Repair(read_ledger(spark, ledger_path), conform(with_sale_key(changed, tables["venda"]), schemas.LINE_LEDGER),
+                  left_out)

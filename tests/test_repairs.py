@@ -8,6 +8,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from razao.operators.gate import rejected_documents
 from razao.plans import repairs
 from razao.plans.ledger import run_sync
 from razao.schemas import SALE_KEY
@@ -118,3 +119,19 @@ def test_archived_payloads_of_one_file_are_parsed_in_many_tasks(spark, tmp_path)
     with small_payload_tasks(spark):
         tasks = stored.groupBy(F.spark_partition_id()).agg(F.count("nfxml").alias("n")).collect()
     assert len(tasks) > 1 and sum(r.n for r in tasks) == 600
+
+
+def test_quarantine_tasks_hold_few_tenants(spark):
+    # Made up for the test: 20 tenants with 50 rejected envelopes each, all landed twice.
+    gated = spark.range(1000).withColumns({
+        "seq": F.col("id"), "tenant": F.concat(F.lit("t"), F.col("id") % 20), "idempresa": F.lit(1),
+        "feed": F.lit("treated"), "envelope_id": F.col("id").cast("string"), "reason": F.lit("bad_value"), "nfce": F.lit("x")})
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = (rejected_documents(gated.unionByName(gated), cluster=True)
+                .select("seq", "tenant", F.spark_partition_id().alias("task")).collect())
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    tasks = {r.task for r in rows}
+    assert sorted(r.seq for r in rows) == list(range(1000)) and len(tasks) > 1
+    assert len({(r.task, r.tenant) for r in rows}) < 20 + len(tasks)
